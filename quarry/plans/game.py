@@ -245,3 +245,12 @@ FROM timed t JOIN prefixed p USING (enq, partition, sequenceNumber)
 WHERE t.valid_time IS NOT NULL AND p.watermark IS NOT NULL
   AND time_bucket(INTERVAL 5 MINUTE, t.valid_time) + INTERVAL 5 MINUTE <= p.watermark
 """
+
+KPI_RESTART_SQL = f"""
+SELECT 'incoming_events' AS sink, CAST(count(*) AS BIGINT) AS row_count
+FROM ({DECODED_MESSAGES_SQL} SELECT * FROM decoded WHERE eventTime IS NOT NULL)
+UNION ALL
+SELECT 'incoming_events_counts', CAST(count(*) AS BIGINT) FROM ({EVENT_COUNTS_SQL})
+UNION ALL
+SELECT 'incoming_events_bookings', CAST(count(*) AS BIGINT) FROM ({BOOKINGS_SQL})
+"""
