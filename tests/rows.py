@@ -18,7 +18,7 @@ def duck(root: str, sql: str) -> pa.Table:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path).removesuffix(".parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def _plain(column: pa.ChunkedArray) -> list:
