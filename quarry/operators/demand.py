@@ -76,20 +76,28 @@ def random_split(df: DataFrame, train_weight: float = 0.7, seed: int = 17) -> Da
 def category_codes(df: DataFrame, features: list[str], max_categories: int = 4) -> DataFrame:
     """Which features are categorical (at most ``max_categories`` values) and each value's code.
 
-    The code of 0.0 is 0 when present; other values ascend from there. Distinct
-    values are found per (feature, value) with a map-side pre-aggregation, and
-    only features already known to be small are ranked, so no task holds more
-    than a handful of values of one feature.
+    The code of 0.0 is 0 when present; other values ascend from there. One pass
+    of approximate distinct counts (a one-row result) rules out the features
+    with many values, so only the few candidate features are unpivoted and
+    made distinct exactly; no continuous feature's values are ever shuffled.
     """
+    spark = df.sparkSession
+    empty = spark.createDataFrame([], "feature string, value double, code int")
+    if not features:
+        return empty
+    approx = df.agg(*[F.approx_count_distinct(f, 0.01).alias(f) for f in features]).first()
+    candidates = [f for f in features if approx[f] <= 2 * max_categories + 2]
+    if not candidates:
+        return empty
     pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])).alias(
-            "p"
-        )
+        F.explode(
+            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in candidates])
+        ).alias("p")
     ).select("p.*")
     distinct = pairs.filter(F.col("value").isNotNull()).distinct()
     sizes = distinct.groupBy("feature").agg(F.count(F.lit(1)).alias("n_values"))
     small = sizes.filter(F.col("n_values") <= max_categories).select("feature")
-    # One row per feature: the broadcast side is bounded by the feature count.
+    # One row per candidate feature: the broadcast side is bounded by the feature count.
     kept = distinct.join(F.broadcast(small), "feature")
     has_zero = F.max((F.col("value") == 0.0).cast("int")).over(Window.partitionBy("feature"))
     ordered = F.when(F.col("value") == 0.0, 0).otherwise(

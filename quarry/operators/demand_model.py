@@ -39,7 +39,7 @@ def index_features(max_categories: int = 4, input_col: str = "rawFeatures", outp
 
 def gbt(label: str = LABEL, seed: int = SEED, **params) -> GBTRegressor:
     """Gradient-boosted regression trees with squared loss and explicit seed."""
-    options = dict(labelCol=label, featuresCol="features", seed=seed, cacheNodeIds=True, checkpointInterval=10)
+    options = dict(labelCol=label, featuresCol="features", seed=seed, checkpointInterval=10)
     options.update(params)
     return GBTRegressor(**options)
 

@@ -77,7 +77,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (``mapInPandas``, batch inference) pickle
     functions by reference to their module, so the workers need the package.
-    It is zipped under the checkpoint root and added with ``addPyFile``.
+    In local mode it is zipped under the checkpoint root and added with
+    ``addPyFile``.
     """
     import zipfile
 
@@ -85,6 +86,11 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if not (sc.master or "").startswith("local"):
+        # On a cluster the package is installed on the executors or passed with
+        # --py-files, like any other library.
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = work_dir(spark, "pyfiles").removeprefix("file:")
     archive = os.path.join(target, "quarry.zip")
