@@ -254,3 +254,27 @@ SELECT 'incoming_events_counts', CAST(count(*) AS BIGINT) FROM ({EVENT_COUNTS_SQ
 UNION ALL
 SELECT 'incoming_events_bookings', CAST(count(*) AS BIGINT) FROM ({BOOKINGS_SQL})
 """
+
+INGEST_SQL = DECODED_MESSAGES_SQL + """
+, params AS (
+  SELECT eventName, eventTime,
+    CASE WHEN json_type(j, '$.eventParams') = 'OBJECT' THEN struct_pack(
+      game_keyword := j ->> '$.eventParams.game_keyword',
+      app_name := j ->> '$.eventParams.app_name',
+      scoreAdjustment := CASE WHEN json_type(j, '$.eventParams.scoreAdjustment') IN ('BIGINT', 'UBIGINT')
+                              THEN TRY_CAST(j ->> '$.eventParams.scoreAdjustment' AS INTEGER) END,
+      platform := j ->> '$.eventParams.platform',
+      app_version := j ->> '$.eventParams.app_version',
+      device_id := j ->> '$.eventParams.device_id',
+      client_event_time := CASE WHEN json_type(j, '$.eventParams.client_event_time') IN ('BIGINT', 'UBIGINT')
+                                  THEN make_timestamp(CAST(j ->> '$.eventParams.client_event_time' AS BIGINT)
+                                                      * 1000000)
+                                WHEN json_type(j, '$.eventParams.client_event_time') = 'VARCHAR'
+                                  THEN CAST(TRY_CAST(j ->> '$.eventParams.client_event_time' AS TIMESTAMPTZ)
+                                            AT TIME ZONE 'UTC' AS TIMESTAMP) END,
+      amount := amount) END AS eventParams
+  FROM decoded
+  WHERE eventTime IS NOT NULL
+)
+SELECT eventName, eventTime, eventParams, CAST(eventTime AS DATE) AS eventDate FROM params
+"""
