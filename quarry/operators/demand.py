@@ -128,3 +128,8 @@ def predicted_profile(predictions: DataFrame, label: str = LABEL, hour: str = "h
 def rmse(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> Column:
     """Root mean squared error as an aggregate column."""
     return F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2)))
+
+
+def prediction_view(df: DataFrame, label: str = LABEL, features: list[str] | None = None) -> DataFrame:
+    """Label, prediction, then the features in input order."""
+    return df.select(label, "prediction", *(features or []))

@@ -44,6 +44,11 @@ def clean_events(messages: DataFrame) -> DataFrame:
     return events.withColumn("eventDate", event_date(F.col("eventTime")))
 
 
+def bound_lateness(events: DataFrame, delay: str = DELAY) -> DataFrame:
+    """Event-time watermark: closes windows, evicts their state and drops rows for closed windows."""
+    return events.withWatermark("eventTime", delay)
+
+
 def _flat_window(df: DataFrame, *measures: str) -> DataFrame:
     return df.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *measures
@@ -58,8 +63,7 @@ def event_counts(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, de
     """
     events = messages if decoded else decode_events(messages, EVENT_TIME_ONLY)
     counts = (
-        with_event_time(events)
-        .withWatermark("eventTime", delay)
+        bound_lateness(with_event_time(events), delay)
         .groupBy(F.window("eventTime", size))
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
@@ -76,7 +80,7 @@ def bookings(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, decode
     events = messages if decoded else decode_events(messages, PURCHASE_FIELDS)
     purchases = events_named(with_event_time(events))
     sums = (
-        purchases.withWatermark("eventTime", delay)
+        bound_lateness(purchases, delay)
         .groupBy(F.window("eventTime", size))
         .agg(F.sum(money(F.col("eventParams.amount"))).alias("bookings"))
     )
@@ -136,8 +140,9 @@ def parse_audit(messages: DataFrame) -> DataFrame:
     body = F.col("body")
     outcomes = messages.select(parse_outcome(body, parse_event(body_text(body))).alias("outcome"))
     counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
-    spark = messages.sparkSession
-    every = spark.createDataFrame([(o,) for o in PARSE_OUTCOMES], "outcome string")
+    every = messages.sparkSession.range(len(PARSE_OUTCOMES)).select(
+        F.element_at(F.array(*[F.lit(o) for o in PARSE_OUTCOMES]), F.col("id").cast("int") + 1).alias("outcome")
+    )
     return every.join(F.broadcast(counts), "outcome", "left").select(
         "outcome", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")
     )

@@ -165,3 +165,8 @@ def default_versions(projects: DataFrame, iterations: DataFrame) -> DataFrame:
         "project_id", "project_name", F.col("_last.iteration_id").alias("iteration_id"),
         F.col("_last.promoted_at").alias("promoted_at"),
     )
+
+
+def unresolved_requests(requests: DataFrame, projects: DataFrame) -> DataFrame:
+    """Requests naming no existing project (exact match), for reporting misses."""
+    return requests.join(projects.select("project_name").distinct(), "project_name", "left_anti")

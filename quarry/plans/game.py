@@ -31,6 +31,7 @@ from quarry.streaming.kpi import (
     start_bookings,
     start_counts,
     start_ingest,
+    start_kpi_pipeline,
     start_live_kpi,
     stop_all,
 )
@@ -81,25 +82,16 @@ def game_kpi_restart(spark: SparkSession, root: str) -> DataFrame:
     sink holds exactly what a single run writes.
     """
     work = work_dir(spark, "kpi_restart")
-    sinks = {
-        name: (f"{work}/{name}", f"{work}/_checkpoints/{name}")
-        for name in ("incoming_events", "incoming_events_counts", "incoming_events_bookings")
-    }
-    starters = {
-        "incoming_events": start_ingest,
-        "incoming_events_counts": start_counts,
-        "incoming_events_bookings": start_bookings,
-    }
     for _ in range(2):
-        queries = [starters[name](_stream(spark, root), sink, ck) for name, (sink, ck) in sinks.items()]
+        queries = start_kpi_pipeline(lambda: _stream(spark, root), work)
         try:
-            for query in queries:
+            for query in queries.values():
                 run_once(query)
         finally:
-            stop_all(queries)
+            stop_all(list(queries.values()))
     counts = [
-        read_sink(spark, sink).select(F.lit(name).alias("sink"), F.count(F.lit(1)).alias("row_count"))
-        for name, (sink, _) in sinks.items()
+        read_sink(spark, f"{work}/{name}").select(F.lit(name).alias("sink"), F.count(F.lit(1)).alias("row_count"))
+        for name in queries
     ]
     result = counts[0]
     for other in counts[1:]:

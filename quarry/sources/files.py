@@ -91,3 +91,19 @@ def labelled_image_scan(spark: SparkSession, root: str) -> DataFrame:
     """Scan a live ``root/<tag>/<file>`` tree; the folder name is each image's one tag."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return labelled_files(files, root)
+
+
+def file_listing(spark: SparkSession, path: str, glob: str = "*", recursive: bool = True) -> DataFrame:
+    """A folder tree as a listing with content (``path, modificationTime, length, content``)."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true" if recursive else "false")
+        .load(path)
+    )
+
+
+def text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole text files as ``path, modificationTime, content`` (one row per file)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "modificationTime", F.col("content").cast("string").alias("content"))

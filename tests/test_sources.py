@@ -63,3 +63,27 @@ def test_landing_load_is_repeatable(spark, scratch):
                            f"{scratch}/db")
         assert [(r["table_name"], r["row_count"], r["column_count"]) for r in out.collect()] == [("events", 2, 3)]
     assert spark.table("land_db.events").filter(F.col("v").isNull()).count() == 1
+
+
+def test_live_readers(spark, scratch):
+    import gzip
+    import json
+    import struct
+
+    from quarry.operators.digits import decode_images
+    from quarry.operators.gallery import manifest_rows, parse_manifests
+    from quarry.sources.files import file_listing, text_files
+
+    os.makedirs(f"{scratch}/galleries")
+    # Made-up manifest in the documented layout.
+    with open(f"{scratch}/galleries/team-x.json", "w") as fh:
+        json.dump([{"name": "Ada", "faces": ["u1", "u2"]}], fh, indent=2)
+    rows = manifest_rows(parse_manifests(text_files(spark, f"{scratch}/galleries")))
+    assert sorted((r["group_key"], r["face_pos"]) for r in rows.collect()) == [("team-x", 0), ("team-x", 1)]
+    os.makedirs(f"{scratch}/digits/train")
+    with open(f"{scratch}/digits/train/s-images-idx3-ubyte.gz", "wb") as fh:
+        fh.write(gzip.compress(struct.pack(">iiii", 2051, 2, 28, 28) + bytes(2 * 784)))
+    with open(f"{scratch}/digits/train/s-labels-idx1-ubyte.gz", "wb") as fh:
+        fh.write(gzip.compress(struct.pack(">ii", 2049, 2) + bytes([3, 4])))
+    images = decode_images(file_listing(spark, f"{scratch}/digits"))
+    assert sorted(r["label"] for r in images.collect()) == [3, 4]
