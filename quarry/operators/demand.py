@@ -85,7 +85,7 @@ def category_codes(df: DataFrame, features: list[str], max_categories: int = 4)
     empty = spark.createDataFrame([], "feature string, value double, code int")
     if not features:
         return empty
-    approx = df.agg(*[F.approx_count_distinct(f, 0.01).alias(f) for f in features]).first()
+    approx = df.agg(*[F.approx_count_distinct(f, 0.05).alias(f) for f in features]).first()
     candidates = [f for f in features if approx[f] <= 2 * max_categories + 2]
     if not candidates:
         return empty

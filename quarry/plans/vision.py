@@ -160,10 +160,9 @@ def score_requests(requests: DataFrame, projects: DataFrame, iterations: DataFra
     routed = resolve_projects(requests, projects)
     versions = default_versions(projects, iterations).select("project_id", "iteration_id")
     with_version = routed.join(versions, "project_id", "left")
-    pictures = decode_images(images.select("path", "content")).select(
-        F.col("path").alias("image_path"), F.lit(True).alias("_found"), "pixels", F.col("error").alias("_bad")
-    )
-    joined = with_version.join(pictures, "image_path", "left")
+    # Join first, so only the requested pictures are decoded.
+    files = images.select(F.col("path").alias("image_path"), F.lit(True).alias("_found"), "content")
+    joined = decode_images(with_version.join(files, "image_path", "left"))
     error = (
         F.when(F.col("project_id").isNull(), "project_not_found")
         .when(F.col("iteration_id").isNull(), "no_default_iteration")
