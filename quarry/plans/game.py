@@ -22,7 +22,7 @@ from quarry.operators.events import (
     republish,
     with_event_time,
 )
-from quarry.schemas import PURCHASE_FIELDS
+from quarry.schemas import CLEAN_EVENT, PURCHASE_FIELDS
 from quarry.session import read_table, table_path, work_dir
 from quarry.sources.messages import message_stream, publish_events
 from quarry.streaming.kpi import (
@@ -48,7 +48,7 @@ def game_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "incoming_events")
     sink = f"{work}/incoming_events"
     run_once(start_ingest(_stream(spark, root), sink, f"{work}/_checkpoints/incoming_events"))
-    return read_sink(spark, sink)
+    return read_sink(spark, sink, CLEAN_EVENT)
 
 
 def game_event_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -197,3 +197,32 @@ def test_late_events_match_brute_force(spark):
                  for r in late_events(df, buckets=3).collect())
     expected = _late_brute_force([(e + 0, p, s, t) for e, p, s, t in arrivals])
     assert got == expected
+
+
+def test_compaction_keeps_rows_and_survives_restart(spark, scratch):
+    from quarry.streaming.compaction import compact_events
+    from quarry.streaming.kpi import start_ingest
+
+    source, sink, ck = f"{scratch}/src", f"{scratch}/events", f"{scratch}/ck"
+    for step in range(4):
+        _write_step(spark, source, step, [event("scoreAdjustment", step * 600 + m) for m in range(5)] +
+                    [event("installEvent", step * 2000)])
+
+    def ingest():
+        return run_once(start_ingest(message_stream(spark, f"{source}/*", maxFilesPerTrigger=1), sink, ck))
+
+    query = ingest()
+    before = read_sink(spark, sink)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS compact_test LOCATION '{scratch}/db'")
+    table = compact_events(spark, sink, "compact_test.events", f"{scratch}/compacted", stream=query)
+
+    def canon(df):
+        return sorted(r[0] for r in df.select(F.to_json(F.struct(*df.columns))).collect())
+
+    assert canon(table) == canon(before)
+    assert len(table.inputFiles()) < len(before.inputFiles())
+    _write_step(spark, source, 9, [event("purchaseEvent", 7000, 0.99)])
+    ingest()
+    again = compact_events(spark, sink, "compact_test.events", f"{scratch}/compacted")
+    assert again.count() == before.count() + 1
+    assert canon(again) == canon(read_sink(spark, sink))
