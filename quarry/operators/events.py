@@ -159,6 +159,19 @@ def bundle_revenue(messages: DataFrame) -> DataFrame:
     )
 
 
+def daily_active_devices(events: DataFrame) -> DataFrame:
+    """Distinct devices and events per UTC day and platform, from cleaned events.
+
+    Counting distinct devices dedupes (day, platform, device) with a map-side
+    partial aggregate first, so a device sending a large share of all events
+    adds one row per task, not all its events, to the shuffle.
+    """
+    return events.groupBy("eventDate", F.col("eventParams.platform").alias("platform")).agg(
+        F.count_distinct(F.col("eventParams.device_id")).alias("devices"),
+        F.count(F.lit(1)).alias("events"),
+    )
+
+
 def republish(events: DataFrame) -> DataFrame:
     """Decoded events back to wire messages, keyed by device for the broker."""
     from quarry.functions.events import encode_event

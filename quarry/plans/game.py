@@ -16,6 +16,7 @@ from quarry.operators.events import (
     bundle_revenue,
     clean_events,
     closed_windows,
+    daily_active_devices,
     decode_events,
     late_events,
     parse_audit,
@@ -104,6 +105,11 @@ def event_parse_audit(spark: SparkSession, root: str) -> DataFrame:
     return parse_audit(read_table(spark, root, MESSAGES))
 
 
+def device_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active devices and events per platform."""
+    return daily_active_devices(clean_events(read_table(spark, root, MESSAGES)))
+
+
 def bundle_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     """List-price revenue against reported amounts, per bundle."""
     return bundle_revenue(read_table(spark, root, MESSAGES))
@@ -247,7 +253,7 @@ UNION ALL
 SELECT 'incoming_events_bookings', CAST(count(*) AS BIGINT) FROM ({BOOKINGS_SQL})
 """
 
-INGEST_SQL = DECODED_MESSAGES_SQL + """
+EVENT_PARAMS_SQL = DECODED_MESSAGES_SQL + """
 , params AS (
   SELECT eventName, eventTime,
     CASE WHEN json_type(j, '$.eventParams') = 'OBJECT' THEN struct_pack(
@@ -268,5 +274,14 @@ INGEST_SQL = DECODED_MESSAGES_SQL + """
   FROM decoded
   WHERE eventTime IS NOT NULL
 )
+"""
+
+INGEST_SQL = EVENT_PARAMS_SQL + """
 SELECT eventName, eventTime, eventParams, CAST(eventTime AS DATE) AS eventDate FROM params
 """
+
+DEVICE_ACTIVITY_SQL = EVENT_PARAMS_SQL + """
+SELECT CAST(eventTime AS DATE) AS eventDate, eventParams.platform AS platform,
+       CAST(count(DISTINCT eventParams.device_id) AS BIGINT) AS devices, CAST(count(*) AS BIGINT) AS events
+FROM params GROUP BY 1, 2
+"""
