@@ -36,6 +36,9 @@ from quarry.sources.warehouse import create_database, warehouse_overwrite
 
 log = logging.getLogger(__name__)
 
+# Bumped whenever the fitted model changes, so saved models of older code are not reused.
+MODEL_VERSION = 1
+
 RENTALS = "hourly_rentals"
 SPLIT_SEED = 7
 WAREHOUSE_DB = "quarry_warehouse"
@@ -89,7 +92,7 @@ def _fingerprint(root: str) -> str:
 
 
 def _model_path(spark: SparkSession, root: str) -> str:
-    return f"{checkpoint_root(spark)}/demand-model-{_fingerprint(root)}"
+    return f"{checkpoint_root(spark)}/demand-model-v{MODEL_VERSION}-{_fingerprint(root)}"
 
 
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:

@@ -35,6 +35,9 @@ from quarry.session import checkpoint_root, read_table, table_path, work_dir
 
 log = logging.getLogger(__name__)
 
+# Bumped whenever the fitted model changes, so saved models of older code are not reused.
+MODEL_VERSION = 1
+
 FILES = "digit_files"
 HOLDOUT = 5000
 FULL_TRAINING_SET = 60000
@@ -98,7 +101,7 @@ def _fingerprint(root: str) -> str:
 
 
 def _model_dir(spark: SparkSession, root: str) -> str:
-    return f"{checkpoint_root(spark)}/digit-model-{_fingerprint(root)}"
+    return f"{checkpoint_root(spark)}/digit-model-v{MODEL_VERSION}-{_fingerprint(root)}"
 
 
 def trained_classifier(spark: SparkSession, root: str) -> tuple[MultilayerPerceptronClassificationModel, DataFrame,
