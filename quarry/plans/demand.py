@@ -31,7 +31,7 @@ from quarry.operators.demand import (
     rmse,
 )
 from quarry.operators.demand_model import fit_demand_model, grid_results, score
-from quarry.session import checkpoint_root, read_table, table_path, work_dir
+from quarry.session import checkpoint_root, load_saved, read_table, table_path, work_dir
 from quarry.sources.warehouse import create_database, warehouse_overwrite
 
 log = logging.getLogger(__name__)
@@ -104,8 +104,9 @@ def trained_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFr
     """The fitted model for this input (fitted and saved once), its split rows and features."""
     split, features = _split(spark, root)
     path = _model_path(spark, root)
-    if os.path.exists(os.path.join(path.removeprefix("file:"), "metadata")):
-        return PipelineModel.load(path), split, features
+    saved = load_saved(PipelineModel.load, path)
+    if saved is not None:
+        return saved, split, features
     train = split.filter(F.col("split") == "train").drop("split")
     model = fit_demand_model(train, features)
     model.write().overwrite().save(path)

@@ -8,7 +8,6 @@ shards under ``.../train/`` and ``.../test/``.
 from __future__ import annotations
 
 import hashlib
-import json
 import logging
 import os
 
@@ -31,7 +30,7 @@ from quarry.operators.neural import (
     perceptron_forward,
     probabilities,
 )
-from quarry.session import checkpoint_root, read_table, table_path, work_dir
+from quarry.session import checkpoint_root, load_saved, read_table, table_path, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -107,19 +106,18 @@ def _model_dir(spark: SparkSession, root: str) -> str:
 def trained_classifier(spark: SparkSession, root: str) -> tuple[MultilayerPerceptronClassificationModel, DataFrame,
                                                                  dict]:
     """The digit network for this input, trained and saved once, with its rows and history."""
-    rows = training_roles(_images(spark, root)).persist()
+    rows = training_roles(_images(spark, root))
     path = _model_dir(spark, root)
-    local = path.removeprefix("file:")
-    if os.path.exists(os.path.join(local, "model", "metadata")):
-        with open(os.path.join(local, "history.json")) as fh:
-            history = json.load(fh)
-        return MultilayerPerceptronClassificationModel.load(f"{path}/model"), rows, history
+    model = load_saved(MultilayerPerceptronClassificationModel.load, f"{path}/model")
+    history = load_saved(lambda p: spark.read.json(p).first().asDict(), f"{path}/history")
+    if model is not None and history is not None:
+        return model, rows, history
     run = fit_neural_classifier(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation"))
     run.model.write().overwrite().save(f"{path}/model")
     history = {"losses": run.losses, "validation_errors": run.validation_errors}
-    os.makedirs(local, exist_ok=True)
-    with open(os.path.join(local, "history.json"), "w") as fh:
-        json.dump(history, fh)
+    spark.createDataFrame([history], "losses array<double>, validation_errors array<double>").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{path}/history")
     return run.model, rows, history
 
 

@@ -107,3 +107,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def load_saved(loader, path: str):
+    """``loader(path)`` when something was saved there, else None (any file system)."""
+    try:
+        return loader(path)
+    except Exception:
+        return None
