@@ -187,7 +187,8 @@ def late_events(
     delay_seconds: int = 600,
     size_seconds: int = 300,
     max_ahead_seconds: int = 86400,
-    buckets: int = 64,
+    buckets: int | None = None,
+    rows_per_bucket: int = 5_000_000,
 ) -> DataFrame:
     """Events a watermark would drop if messages arrived one by one in broker order.
 
@@ -197,9 +198,12 @@ def late_events(
     enqueue time is invalid and ignored.
 
     A global running maximum is a prefix scan. It is split so no task holds more
-    than a slice: arrival times are cut into ``buckets`` ranges of near-equal row
-    counts (quantiles), each bucket's maximum is prefixed over the few bucket
-    rows, and the running maximum inside a bucket is a window on that bucket only.
+    than a slice: arrival times are cut into ranges of near-equal row counts
+    (quantiles), each range's maximum is prefixed over the small table of
+    ranges, and the running maximum inside a range is a window on that range
+    only. Unless ``buckets`` is given, the number of ranges grows with the input
+    (about ``rows_per_bucket`` rows each, at least 64, at most 20,000), and the
+    quantile error shrinks with it.
     """
     from pyspark.ml.feature import QuantileDiscretizer
     from pyspark.sql import Window
@@ -214,8 +218,11 @@ def late_events(
     events = events.withColumn("valid_time", F.when(valid, F.unix_micros(F.col("eventTime")))).withColumn(
         "arrival", F.unix_micros(F.col("enqueuedTime")).cast("double")
     )
+    if buckets is None:
+        buckets = min(20_000, max(64, -(-messages.count() // rows_per_bucket)))
     bucketizer = QuantileDiscretizer(
-        numBuckets=buckets, inputCol="arrival", outputCol="bucket", relativeError=0.001, handleInvalid="keep"
+        numBuckets=buckets, inputCol="arrival", outputCol="bucket", relativeError=min(0.001, 0.1 / buckets),
+        handleInvalid="keep",
     ).fit(events.select("arrival"))
     events = bucketizer.transform(events)
 
