@@ -172,6 +172,34 @@ def daily_active_devices(events: DataFrame) -> DataFrame:
     )
 
 
+def device_retention(events: DataFrame) -> DataFrame:
+    """Day-1 and day-7 retention of each daily cohort of new devices, per platform.
+
+    A device's cohort is the UTC day and platform of its first event (earliest
+    time; the smallest platform name on a tie). Both inputs of the join are one
+    row per device or per device and day, built with partial aggregation, so a
+    device that sends a large share of all events is reduced to a handful of
+    rows before any shuffle.
+    """
+    device = F.col("eventParams.device_id")
+    with_device = events.filter(device.isNotNull()).select(
+        device.alias("device_id"), "eventDate", "eventTime", F.col("eventParams.platform").alias("platform")
+    )
+    first = with_device.groupBy("device_id").agg(
+        F.min(F.struct("eventTime", "platform", "eventDate")).alias("_first")
+    ).select("device_id", F.col("_first.eventDate").alias("cohort_date"), F.col("_first.platform").alias("platform"))
+    days = with_device.select("device_id", "eventDate").distinct()
+    joined = first.join(days, "device_id").withColumn("_age", F.datediff("eventDate", "cohort_date"))
+    per_device = joined.groupBy("device_id", "cohort_date", "platform").agg(
+        F.max((F.col("_age") == 1).cast("int")).alias("_d1"), F.max((F.col("_age") == 7).cast("int")).alias("_d7")
+    )
+    return per_device.groupBy("cohort_date", "platform").agg(
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("_d1").cast("bigint").alias("day1_devices"),
+        F.sum("_d7").cast("bigint").alias("day7_devices"),
+    )
+
+
 def republish(events: DataFrame) -> DataFrame:
     """Decoded events back to wire messages, keyed by device for the broker."""
     from quarry.functions.events import encode_event

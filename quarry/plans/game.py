@@ -17,6 +17,7 @@ from quarry.operators.events import (
     clean_events,
     closed_windows,
     daily_active_devices,
+    device_retention,
     decode_events,
     late_events,
     parse_audit,
@@ -110,6 +111,11 @@ def device_activity(spark: SparkSession, root: str) -> DataFrame:
     return daily_active_devices(clean_events(read_table(spark, root, MESSAGES)))
 
 
+def device_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    """Day-1 and day-7 retention of new devices by first day and platform."""
+    return device_retention(clean_events(read_table(spark, root, MESSAGES)))
+
+
 def bundle_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     """List-price revenue against reported amounts, per bundle."""
     return bundle_revenue(read_table(spark, root, MESSAGES))
@@ -285,3 +291,25 @@ SELECT CAST(eventTime AS DATE) AS eventDate, eventParams.platform AS platform,
        CAST(count(DISTINCT eventParams.device_id) AS BIGINT) AS devices, CAST(count(*) AS BIGINT) AS events
 FROM params GROUP BY 1, 2
 """
+
+DEVICE_RETENTION_SQL = EVENT_PARAMS_SQL + """
+, dev AS (
+  SELECT eventParams.device_id AS device_id, CAST(eventTime AS DATE) AS eventDate, eventTime,
+         eventParams.platform AS platform
+  FROM params WHERE eventParams.device_id IS NOT NULL
+), first AS (
+  SELECT device_id, arg_min(eventDate, (eventTime, platform)) AS cohort_date,
+         arg_min(platform, (eventTime, platform)) AS platform
+  FROM dev GROUP BY device_id
+), days AS (SELECT DISTINCT device_id, eventDate FROM dev),
+per_device AS (
+  SELECT f.device_id, f.cohort_date, f.platform,
+         max(CASE WHEN d.eventDate - f.cohort_date = 1 THEN 1 ELSE 0 END) AS d1,
+         max(CASE WHEN d.eventDate - f.cohort_date = 7 THEN 1 ELSE 0 END) AS d7
+  FROM first f JOIN days d USING (device_id)
+  GROUP BY f.device_id, f.cohort_date, f.platform
+)
+SELECT cohort_date, platform, CAST(count(*) AS BIGINT) AS devices, CAST(sum(d1) AS BIGINT) AS day1_devices,
+       CAST(sum(d7) AS BIGINT) AS day7_devices
+FROM per_device GROUP BY cohort_date, platform
+"""

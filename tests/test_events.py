@@ -226,3 +226,18 @@ def test_compaction_keeps_rows_and_survives_restart(spark, scratch):
     again = compact_events(spark, sink, "compact_test.events", f"{scratch}/compacted")
     assert again.count() == before.count() + 1
     assert canon(again) == canon(read_sink(spark, sink))
+
+
+def test_live_view_in_memory_and_stream_publish(spark, scratch):
+    from quarry.sources.messages import publish_events
+    from quarry.streaming.kpi import start_live_kpi
+
+    source = f"{scratch}/src"
+    _write_step(spark, source, 0, [event("purchaseEvent", 1, 0.99), event("installEvent", 2), event("x", 30)])
+    run_once(start_live_kpi(message_stream(spark, f"{source}/*"), f"{scratch}/ck", sink=None, name="live_test"))
+    rows = {(int(r["window_start"].timestamp()) - BASE) // 60: (r["event_count"], r["bookings"])
+            for r in spark.table("live_test").collect()}
+    assert rows == {0: (2, 0.99), 30: (1, None)}
+    events = clean_events(message_stream(spark, f"{source}/*"))
+    run_once(publish_events(republish(events), f"{scratch}/out", fmt="json", checkpoint=f"{scratch}/ck2"))
+    assert spark.read.schema("body string, partitionKey string").json(f"{scratch}/out").count() == 3
