@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.tensors import argmax, reshape_tensor
+from quarry.functions.tensors import reshape_tensor
 from quarry.session import ship_package
 
 IMAGE_SUFFIX = "-images-idx3-ubyte.gz"
@@ -179,11 +179,6 @@ def tensor_rows(images: DataFrame) -> DataFrame:
     return images.select("shard", "idx", reshape_tensor(F.col("pixels"), ROWS, COLS).alias("tensor"), "label")
 
 
-def raw_pixels(pixels: Column) -> Column:
-    """Recover the original bytes from scaled pixels, as integers."""
-    return F.transform(pixels, lambda x: F.round(x * F.lit(255.0) + F.lit(127.5)).cast("int"))
-
-
 def split_metrics(scored: DataFrame, loss_term: Column, split: str = "split") -> DataFrame:
     """Images, error rate (percent wrong) and mean cross-entropy per split."""
     correct = F.col("prediction") == F.col("label")
@@ -192,7 +187,3 @@ def split_metrics(scored: DataFrame, loss_term: Column, split: str = "split") ->
         (F.lit(100.0) - F.lit(100.0) * F.count_if(correct) / F.count(F.lit(1))).alias("error_rate"),
         F.avg(loss_term).alias("cross_entropy"),
     )
-
-
-def predictions_from_probabilities(df: DataFrame, probabilities: str = "probabilities") -> DataFrame:
-    return df.withColumn("prediction", argmax(F.col(probabilities)))

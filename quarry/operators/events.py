@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.events import body_text, bundle_price, event_date, money, parse_event, window_end
+from quarry.functions.events import (
+    body_text,
+    bundle_price,
+    encode_event,
+    event_date,
+    money,
+    parse_event,
+    window_end,
+)
 from quarry.schemas import EVENT, EVENT_TIME_ONLY, PURCHASE_FIELDS, event_schema
 
 WINDOW = "5 minutes"
@@ -202,8 +210,6 @@ def device_retention(events: DataFrame) -> DataFrame:
 
 def republish(events: DataFrame) -> DataFrame:
     """Decoded events back to wire messages, keyed by device for the broker."""
-    from quarry.functions.events import encode_event
-
     return events.select(
         encode_event(F.col("eventName"), F.col("eventTime"), F.col("eventParams")).alias("body"),
         F.col("eventParams.device_id").alias("partitionKey"),

@@ -65,13 +65,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the checkpoint root."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -87,3 +87,37 @@ def test_live_readers(spark, scratch):
         fh.write(gzip.compress(struct.pack(">ii", 2049, 2) + bytes([3, 4])))
     images = decode_images(file_listing(spark, f"{scratch}/digits"))
     assert sorted(r["label"] for r in images.collect()) == [3, 4]
+
+
+def test_csv_tables_images_and_memory_sink(spark, scratch):
+    from quarry.operators.demand import prediction_view
+    from quarry.operators.vision import unresolved_requests
+    from quarry.sources.files import csv_tables, image_scan
+    from quarry.sources.messages import message_batch
+    from quarry.streaming.kpi import memory_sink
+
+    spark.createDataFrame([(1, "a")], "k bigint, s string").write.option("header", "true").csv(f"{scratch}/a.csv")
+    spark.createDataFrame([(2.5,)], "v double").write.option("header", "true").csv(f"{scratch}/b.csv")
+    tables = csv_tables(spark, {"a": f"{scratch}/a.csv", "b": f"{scratch}/b.csv"}, {"b": "v double"})
+    assert tables["a"].schema.simpleString() == "struct<k:string,s:string>"
+    assert tables["b"].first()["v"] == 2.5
+    os.makedirs(f"{scratch}/img")
+    for name in ("x.pgm", "y.PGM", "z.txt"):
+        with open(f"{scratch}/img/{name}", "wb") as fh:
+            fh.write(b"P5 24 24 255\n" + bytes(576))
+    assert [os.path.basename(r["path"]) for r in image_scan(spark, f"{scratch}/img", "*.pgm").collect()] == ["x.pgm"]
+    projects = spark.createDataFrame([("p-1",)], "project_name string")
+    requests = spark.createDataFrame([(1, "p-1"), (2, "p-1 ")], "request_id bigint, project_name string")
+    assert [r["request_id"] for r in unresolved_requests(requests, projects).collect()] == [2]
+    df = spark.createDataFrame([(1.0, 2.0, 3.0)], "hr double, prediction double, cnt double")
+    assert prediction_view(df, "cnt", ["hr"]).columns == ["cnt", "prediction", "hr"]
+    spark.range(3).selectExpr("cast(id as string) as body").write.parquet(f"{scratch}/msgs")
+    stream = spark.readStream.schema("body string").parquet(f"{scratch}/msgs")
+    query = memory_sink(stream, "memory_test", f"{scratch}/ck")
+    query.processAllAvailable()
+    query.stop()
+    assert spark.table("memory_test").count() == 3
+    envelopes = spark.createDataFrame([(b"{}", "0")], "body binary, partition string")
+    envelopes.write.parquet(f"{scratch}/env")
+    batch = message_batch(spark, f"{scratch}/env")
+    assert batch.columns[:2] == ["body", "partition"] and batch.count() == 1
