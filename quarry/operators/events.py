@@ -46,9 +46,28 @@ def events_named(events: DataFrame, name: str = PURCHASE) -> DataFrame:
     return events.filter(F.col("eventName") == F.lit(name))
 
 
-def clean_events(messages: DataFrame) -> DataFrame:
-    """Messages to the cleaned event table: decoded, timed, with a UTC ``eventDate``."""
-    events = with_event_time(decode_events(messages))
+def within_reach(events: DataFrame, max_ahead_seconds: int | None) -> DataFrame:
+    """Drop events timed more than ``max_ahead_seconds`` after their enqueue time.
+
+    A millisecond epoch read as seconds lands tens of thousands of years ahead:
+    one such row pushes a watermark past all real data and opens its own date
+    partition. ``None`` keeps every row; ``events`` must carry ``enqueuedTime``
+    otherwise.
+    """
+    if max_ahead_seconds is None:
+        return events
+    limit = F.unix_micros(F.col("enqueuedTime")) + F.lit(max_ahead_seconds * 1_000_000)
+    return events.filter(F.unix_micros(F.col("eventTime")) <= limit)
+
+
+def clean_events(messages: DataFrame, max_ahead_seconds: int | None = None) -> DataFrame:
+    """Messages to the cleaned event table: decoded, timed, with a UTC ``eventDate``.
+
+    With ``max_ahead_seconds`` set, events timed that far past their enqueue
+    time are left out (see ``within_reach``); by default every timed event stays.
+    """
+    keep = () if max_ahead_seconds is None else ("enqueuedTime",)
+    events = within_reach(with_event_time(decode_events(messages, keep=keep)), max_ahead_seconds).drop(*keep)
     return events.withColumn("eventDate", event_date(F.col("eventTime")))
 
 
@@ -63,30 +82,35 @@ def _flat_window(df: DataFrame, *measures: str) -> DataFrame:
     )
 
 
-def event_counts(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, decoded: bool = False) -> DataFrame:
+def event_counts(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, decoded: bool = False,
+                 max_ahead_seconds: int | None = None) -> DataFrame:
     """Events per tumbling event-time window under a watermark.
 
     On a stream in append mode each window appears once, after the watermark
-    passes its end. Only ``eventTime`` is parsed from the JSON.
+    passes its end. Only ``eventTime`` is parsed from the JSON. ``max_ahead_seconds``
+    optionally keeps implausibly future times from moving the watermark.
     """
-    events = messages if decoded else decode_events(messages, EVENT_TIME_ONLY)
+    keep = () if max_ahead_seconds is None else ("enqueuedTime",)
+    events = messages if decoded else decode_events(messages, EVENT_TIME_ONLY, keep=keep)
     counts = (
-        bound_lateness(with_event_time(events), delay)
+        bound_lateness(within_reach(with_event_time(events), max_ahead_seconds), delay)
         .groupBy(F.window("eventTime", size))
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
     return _flat_window(counts, "event_count")
 
 
-def bookings(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, decoded: bool = False) -> DataFrame:
+def bookings(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, decoded: bool = False,
+             max_ahead_seconds: int | None = None) -> DataFrame:
     """Purchase revenue per tumbling event-time window.
 
     The purchase filter comes before the watermark, so only purchases advance
     it: other event kinds never close a revenue window. Amounts are summed as
     exact cents and reported as double; a window of null amounts gives null.
     """
-    events = messages if decoded else decode_events(messages, PURCHASE_FIELDS)
-    purchases = events_named(with_event_time(events))
+    keep = () if max_ahead_seconds is None else ("enqueuedTime",)
+    events = messages if decoded else decode_events(messages, PURCHASE_FIELDS, keep=keep)
+    purchases = within_reach(events_named(with_event_time(events)), max_ahead_seconds)
     sums = (
         bound_lateness(purchases, delay)
         .groupBy(F.window("eventTime", size))

@@ -241,3 +241,17 @@ def test_live_view_in_memory_and_stream_publish(spark, scratch):
     events = clean_events(message_stream(spark, f"{source}/*"))
     run_once(publish_events(republish(events), f"{scratch}/out", fmt="json", checkpoint=f"{scratch}/ck2"))
     assert spark.read.schema("body string, partitionKey string").json(f"{scratch}/out").count() == 3
+
+
+def test_optional_bound_on_future_times(spark):
+    far = json.dumps({"eventName": "purchaseEvent", "eventTime": (BASE + 60) * 1000,
+                      "eventParams": {"amount": 1.0}}).encode()
+    bodies = [event("purchaseEvent", 1, 0.5), far, event("purchaseEvent", 30, 0.5)]
+    msgs = envelopes(spark, bodies, [dt.datetime(2024, 1, 1, 0, m) for m in (1, 2, 30)])
+    assert clean_events(msgs).count() == 3
+    assert clean_events(msgs, max_ahead_seconds=86400).count() == 2
+    assert clean_events(msgs, max_ahead_seconds=86400).columns == ["eventName", "eventTime", "eventParams", "eventDate"]
+    kept = decode_events(msgs, PURCHASE_FIELDS, keep=("enqueuedTime",))
+    bounded = closed_windows(bookings(msgs, max_ahead_seconds=86400),
+                             kept.filter(F.unix_micros("eventTime") <= F.unix_micros("enqueuedTime") + 86400 * 10**6))
+    assert [int(r["window_start"].timestamp()) - BASE for r in bounded.collect()] == [0]
