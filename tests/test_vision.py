@@ -90,3 +90,28 @@ def test_scoring_by_version_sums_to_one(spark):
 def test_format_score_rounding(spark):
     df = spark.createDataFrame([("hat", 0.1234567), ("cone", 1.0)], "t string, p double")
     assert [r[0] for r in df.select(format_score(F.col("t"), F.col("p"))).collect()] == ["hat: 12.35%", "cone: 100.00%"]
+
+
+def test_request_errors_in_order(spark):
+    from quarry.plans.vision import score_requests
+
+    projects = spark.createDataFrame([(1, "a", T0), (2, "b", T0)], "project_id bigint, project_name string, created_at timestamp")
+    iterations = spark.createDataFrame([(10, 1, "Completed", T0, T0), (11, 2, "Failed", T0, T0)],
+                                       "iteration_id bigint, project_id bigint, status string, trained_at timestamp, "
+                                       "promoted_at timestamp")
+    good = pgm(np.arange(576) % 256)
+    images = spark.createDataFrame([("in/ok.pgm", good), ("in/bad.pgm", b"junk")], "path string, content binary")
+    requests = spark.createDataFrame([(1, "zzz", "in/ok.pgm"), (2, "b", "in/ok.pgm"), (3, "a", "in/none.pgm"),
+                                      (4, "a", "in/bad.pgm"), (5, "a", "in/ok.pgm")],
+                                     "request_id bigint, project_name string, image_path string")
+    rows = spark.createDataFrame([(f"t{i}", [float(i % 2)] * 576, 1 + i % 2) for i in range(10)],
+                                 "path string, pixels array<float>, tag_id int")
+    tags = spark.createDataFrame([("alpha", 1), ("beta", 2)], "tag string, tag_id int")
+    models = iterations.select("iteration_id").crossJoin(model_table(fit_tagger(rows, max_iter=5), tags))
+    got = {r["request_id"]: (r["error"], r["predictions"] is None, r["summary"])
+           for r in score_requests(requests, projects, iterations, images, models).collect()}
+    assert got[1] == ("project_not_found", True, None)
+    assert got[2] == ("no_default_iteration", True, None)
+    assert got[3] == ("image_missing", True, None)
+    assert got[4] == ("image_unreadable", True, None)
+    assert got[5][0] is None and not got[5][1] and got[5][2].endswith("%")
