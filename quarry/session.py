@@ -35,25 +35,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, sinks, saved models and lineage cuts all live under
-    it, so they survive the loss of any executor. When the setting is missing
-    and Spark runs in local mode (tests, a laptop), a folder under the system
-    temporary directory is used and recorded, the same one for every local
-    session, so a model fitted once can be reused; on a cluster a missing
-    setting is an error, because a machine-local folder would not be visible to
-    the other executors.
+    it, so they survive the loss of any executor. A folder set with
+    ``SparkContext.setCheckpointDir`` is honoured too. When neither is set and
+    Spark runs in local mode (tests, a laptop), a folder under the system
+    temporary directory is used, the same one for every local session, so a
+    model fitted once can be reused; on a cluster a missing setting is an error,
+    because a machine-local folder would not be visible to the other executors.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            root = None
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = os.path.join(tempfile.gettempdir(), "quarry-checkpoints")
     os.makedirs(root, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
