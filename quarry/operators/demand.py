@@ -60,17 +60,20 @@ def random_split(df: DataFrame, train_weight: float = 0.7, seed: int = 17) -> Da
 
     The row with the largest draw always tests and the one with the smallest
     always trains, so two or more rows never leave a side empty. Both extremes
-    come from one small aggregate, cross-joined as a single broadcast row.
+    are two scalars from one aggregate; the draws repeat exactly on the second
+    pass because ``rand`` is seeded per input partition.
     """
     drawn = df.withColumn("_draw", F.rand(seed))
-    bounds = drawn.agg(F.min("_draw").alias("_lo"), F.max("_draw").alias("_hi"))
+    lo, hi = drawn.agg(F.min("_draw"), F.max("_draw")).first()
+    if lo is None:
+        return drawn.withColumn("split", F.lit("train")).drop("_draw")
     split = (
-        F.when(F.col("_draw") == F.col("_hi"), "test")
-        .when(F.col("_draw") == F.col("_lo"), "train")
+        F.when(F.col("_draw") == F.lit(hi), "test")
+        .when(F.col("_draw") == F.lit(lo), "train")
         .when(F.col("_draw") < train_weight, "train")
         .otherwise("test")
     )
-    return drawn.crossJoin(F.broadcast(bounds)).withColumn("split", split).drop("_draw", "_lo", "_hi")
+    return drawn.withColumn("split", split).drop("_draw")
 
 
 def category_codes(df: DataFrame, features: list[str], max_categories: int = 4) -> DataFrame:

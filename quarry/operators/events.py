@@ -135,14 +135,10 @@ def closed_windows(kpi: DataFrame, event_times: DataFrame, delay_seconds: int =
 
     ``event_times`` holds the ``eventTime`` values that advance the watermark.
     """
-    horizon = event_times.agg(
-        (F.max(F.unix_seconds(F.col("eventTime"))) - F.lit(delay_seconds)).alias("horizon")
-    )
-    return (
-        kpi.crossJoin(F.broadcast(horizon))
-        .filter(F.unix_seconds(F.col("window_end")) <= F.col("horizon"))
-        .drop("horizon")
-    )
+    latest = event_times.agg(F.max(F.unix_seconds(F.col("eventTime")))).first()[0]
+    if latest is None:
+        return kpi.filter(F.lit(False))
+    return kpi.filter(F.unix_seconds(F.col("window_end")) <= F.lit(latest - delay_seconds))
 
 
 PARSE_OUTCOMES = ("null_body", "empty_body", "not_an_event", "no_event_time", "ok")

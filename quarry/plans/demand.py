@@ -146,17 +146,20 @@ def demand_grid_search(spark: SparkSession, root: str) -> DataFrame:
 def demand_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Held-out RMSE beside a training-mean baseline, with the row counts used."""
     predictions, _, split, _ = _test_predictions(spark, root)
-    sides = split.groupBy().agg(
+    sides = split.agg(
         F.count(F.lit(1)).alias("valid_rows"),
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
         F.avg(F.when(F.col("split") == "train", F.col(LABEL))).alias("train_mean"),
-    )
-    errors = predictions.crossJoin(F.broadcast(sides.select("train_mean"))).agg(
+    ).first()
+    errors = predictions.agg(
         rmse(predictions).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("train_mean"), 2))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.pow(F.col(LABEL) - F.lit(sides["train_mean"]), 2))).alias("baseline_rmse"),
+    ).first()
+    row = (sides["valid_rows"], sides["n_train"], sides["n_test"], errors["rmse"], errors["baseline_rmse"])
+    return spark.createDataFrame(
+        [row], "valid_rows bigint, n_train bigint, n_test bigint, rmse double, baseline_rmse double"
     )
-    return sides.drop("train_mean").crossJoin(errors)
 
 
 def demand_predicted_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.vision import (
@@ -150,12 +150,14 @@ def tag_model_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_requests(requests: DataFrame, projects: DataFrame, iterations: DataFrame, images: DataFrame,
-                   models: DataFrame) -> DataFrame:
+                   models: DataFrame, model_of: Column | None = None) -> DataFrame:
     """Score each request's image with its project's default model version.
 
     ``models`` holds one row per (iteration_id, tag) with the tagger's
-    coefficients. ``error`` names the first failing check, and then
-    ``predictions`` is null.
+    coefficients. ``model_of`` maps an ``iteration_id`` to the key of its rows
+    in ``models`` when versions share a model (by default each iteration is its
+    own key). ``error`` names the first failing check, and then ``predictions``
+    is null.
     """
     routed = resolve_projects(requests, projects)
     versions = default_versions(projects, iterations).select("project_id", "iteration_id")
@@ -169,7 +171,10 @@ def score_requests(requests: DataFrame, projects: DataFrame, iterations: DataFra
         .when(F.col("_found").isNull(), "image_missing")
         .when(F.col("pixels").isNull(), "image_unreadable")
     )
-    scored = tag_probabilities(joined.withColumn("error", error), models)
+    keyed = joined.withColumn("error", error).withColumn(
+        "_model", F.col("iteration_id") if model_of is None else model_of
+    )
+    scored = tag_probabilities(keyed, models.withColumnRenamed("iteration_id", "_model"), key="_model")
     predictions = F.when(F.col("error").isNull(), F.col("predictions"))
     top = first_result(F.col("predictions"))
     return scored.select(
@@ -179,9 +184,6 @@ def score_requests(requests: DataFrame, projects: DataFrame, iterations: DataFra
     )
 
 
-def tagger_versions(model: LogisticRegressionModel, tags: DataFrame, iterations: DataFrame) -> DataFrame:
-    """The coefficient table of ``model`` repeated for each iteration id in ``iterations``."""
-    return iterations.select("iteration_id").distinct().crossJoin(F.broadcast(model_table(model, tags)))
 
 
 DEFAULT_VERSIONS_SQL = """

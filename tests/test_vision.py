@@ -76,7 +76,7 @@ def test_scoring_by_version_sums_to_one(spark):
     model = fit_tagger(train, max_iter=20)
     tags = spark.createDataFrame([("alpha", 1), ("beta", 2)], "tag string, tag_id int")
     table = model_table(model, tags)
-    models = spark.range(2).select((F.col("id") + 7).alias("iteration_id")).crossJoin(table)
+    models = table.withColumn("iteration_id", F.lit(7).cast("bigint"))
     images = train.withColumn("iteration_id", F.lit(7).cast("bigint"))
     scored = tag_probabilities(images, models).select(
         "path", "predictions", format_score(first_result(F.col("predictions"))["tag_name"],
@@ -107,7 +107,7 @@ def test_request_errors_in_order(spark):
     rows = spark.createDataFrame([(f"t{i}", [float(i % 2)] * 576, 1 + i % 2) for i in range(10)],
                                  "path string, pixels array<float>, tag_id int")
     tags = spark.createDataFrame([("alpha", 1), ("beta", 2)], "tag string, tag_id int")
-    models = iterations.select("iteration_id").crossJoin(model_table(fit_tagger(rows, max_iter=5), tags))
+    models = model_table(fit_tagger(rows, max_iter=5), tags).withColumn("iteration_id", F.lit(10).cast("bigint"))
     got = {r["request_id"]: (r["error"], r["predictions"] is None, r["summary"])
            for r in score_requests(requests, projects, iterations, images, models).collect()}
     assert got[1] == ("project_not_found", True, None)
