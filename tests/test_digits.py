@@ -41,6 +41,7 @@ def test_validation_and_decoding(spark):
     rng = np.random.default_rng(0)
     pix = rng.integers(0, 256, (5, 784))
     good = idx_images(pix)
+    # Made-up shards, some deliberately truncated or mislabelled.
     files = {
         "file:/d/train/a-images-idx3-ubyte.gz": good,
         "file:/d/train/a-labels-idx1-ubyte.gz": idx_labels([1, 2, 3, 255]),

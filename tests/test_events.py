@@ -44,6 +44,7 @@ def event(name, minute, amount=None):
 
 
 def test_parse_cases(spark):
+    # Made-up message bodies, several deliberately malformed.
     bodies = [
         b'{"eventName": "a", "eventTime": 1700000000}',
         b'{"eventName": "a", "eventTime": "2024-01-01T00:00:01Z"}',
@@ -74,6 +75,7 @@ def test_parse_cases(spark):
 
 
 def test_parse_audit_counts_every_outcome(spark):
+    # Made-up bodies: missing, empty, junk and one good event.
     bodies = [None, b"", b"[]", b"null", b"<xml/>", b'{"eventName": "a"}', event("installEvent", 1)]
     got = {r["outcome"]: r["messages"] for r in parse_audit(envelopes(spark, bodies)).collect()}
     assert set(got) == set(PARSE_OUTCOMES)

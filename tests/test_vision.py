@@ -27,6 +27,7 @@ def pgm(pixels: np.ndarray) -> bytes:
 
 
 def test_decode_greymap_cases():
+    # Made-up picture bytes, some deliberately corrupted.
     good = pgm(np.full(576, 255))
     assert decode_greymap(good)[0].max() == 1.0
     assert decode_greymap(b"")[1] == "empty"
@@ -100,6 +101,7 @@ def test_request_errors_in_order(spark):
                                        "iteration_id bigint, project_id bigint, status string, trained_at timestamp, "
                                        "promoted_at timestamp")
     good = pgm(np.arange(576) % 256)
+    # Made-up pictures; the second is deliberately unreadable.
     images = spark.createDataFrame([("in/ok.pgm", good), ("in/bad.pgm", b"junk")], "path string, content binary")
     requests = spark.createDataFrame([(1, "zzz", "in/ok.pgm"), (2, "b", "in/ok.pgm"), (3, "a", "in/none.pgm"),
                                       (4, "a", "in/bad.pgm"), (5, "a", "in/ok.pgm")],
