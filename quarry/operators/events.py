@@ -274,6 +274,7 @@ def late_events(
     )
     if buckets is None:
         buckets = min(20_000, max(64, -(-messages.count() // rows_per_bucket)))
+    buckets = max(2, buckets)
     bucketizer = QuantileDiscretizer(
         numBuckets=buckets, inputCol="arrival", outputCol="bucket", relativeError=min(0.001, 0.1 / buckets),
         handleInvalid="keep",
@@ -292,9 +293,14 @@ def late_events(
     # Rows with an equal arrival key are not earlier than each other: the first of
     # them sees only strictly earlier rows, and the running max never falls, so the
     # smallest prefix inside a tie group is the one to keep.
+    # "Nothing earlier" is kept as a floor value rather than null, so that min()
+    # does not skip it.
     ties = Window.partitionBy("bucket", *order)
-    scanned = events.withColumn("prefix", F.max("valid_time").over(in_bucket)).withColumn(
-        "prefix", F.min("prefix").over(ties)
+    floor = F.lit(-(2**63))
+    scanned = (
+        events.withColumn("prefix", F.coalesce(F.max("valid_time").over(in_bucket), floor))
+        .withColumn("prefix", F.min("prefix").over(ties))
+        .withColumn("prefix", F.when(F.col("prefix") != floor, F.col("prefix")))
     )
     # One row per bucket: the number of buckets bounds the broadcast side.
     joined = scanned.join(F.broadcast(before_bucket), "bucket")

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.events import body_text, parse_event
@@ -185,9 +186,11 @@ def _late_brute_force(rows, delay=600, size=300, ahead=86400):
     return sorted(out)
 
 
-def test_late_events_match_brute_force(spark):
+@pytest.mark.parametrize("buckets", [2, 4])
+def test_late_events_match_brute_force(spark, buckets):
     # Made-up arrivals: (enqueue second, partition, sequence, event second or None).
-    arrivals = [(100, "0", 1, 1000), (101, "0", 2, 2000), (101, "1", 1, 1500), (101, "1", 1, 1500),
+    arrivals = [(90, "5", 9, 3000), (90, "5", 9, 3000), (95, "5", 10, 100),
+                (100, "0", 1, 1000), (101, "0", 2, 2000), (101, "1", 1, 1500), (101, "1", 1, 1500),
                 (102, "0", 3, 1200), (103, "2", 1, None), (104, "0", 4, 400000), (105, "1", 2, 1900),
                 (106, "0", 5, 2100), (107, "3", 1, 500)]
     bodies = [json.dumps({"eventName": "e", "eventTime": BASE + t}).encode() if t is not None else b"{}"
@@ -196,7 +199,7 @@ def test_late_events_match_brute_force(spark):
              None) for (e, p, s, _), b in zip(arrivals, bodies)]
     df = spark.createDataFrame(rows, ENVELOPE)
     got = sorted((r["partition"], r["sequenceNumber"], int(r["watermark"].timestamp()) - BASE)
-                 for r in late_events(df, buckets=3).collect())
+                 for r in late_events(df, buckets=buckets).collect())
     expected = _late_brute_force([(e + 0, p, s, t) for e, p, s, t in arrivals])
     assert got == expected
 
