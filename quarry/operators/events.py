@@ -20,7 +20,7 @@ from quarry.functions.events import (
     parse_event,
     window_end,
 )
-from quarry.schemas import EVENT, EVENT_TIME_ONLY, PURCHASE_FIELDS, event_schema
+from quarry.schemas import EVENT, EVENT_TIME_ONLY, OUTCOME_FIELDS, PURCHASE_FIELDS
 
 WINDOW = "5 minutes"
 DELAY = "10 minutes"
@@ -166,7 +166,7 @@ def parse_outcome(body: Column, event: Column) -> Column:
 def parse_audit(messages: DataFrame) -> DataFrame:
     """Messages counted by parse outcome; all five outcomes appear, zero or not."""
     body = F.col("body")
-    outcomes = messages.select(parse_outcome(body, parse_event(body_text(body))).alias("outcome"))
+    outcomes = messages.select(parse_outcome(body, parse_event(body_text(body), OUTCOME_FIELDS)).alias("outcome"))
     counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
     every = messages.sparkSession.range(len(PARSE_OUTCOMES)).select(
         F.element_at(F.array(*[F.lit(o) for o in PARSE_OUTCOMES]), F.col("id").cast("int") + 1).alias("outcome")
@@ -178,7 +178,17 @@ def parse_audit(messages: DataFrame) -> DataFrame:
 
 def bundle_revenue(messages: DataFrame) -> DataFrame:
     """Purchases per bundle: count, list-price revenue and client-reported amount."""
-    schema = event_schema(T.StructField("bundleId", T.StringType()))
+    # Only the fields the report reads; the bundle is not part of the stored event schema.
+    schema = T.StructType(
+        [
+            T.StructField("eventName", T.StringType()),
+            T.StructField("eventTime", T.TimestampType()),
+            T.StructField(
+                "eventParams",
+                T.StructType([T.StructField("bundleId", T.StringType()), T.StructField("amount", T.DoubleType())]),
+            ),
+        ]
+    )
     purchases = events_named(with_event_time(decode_events(messages, schema)))
     return purchases.groupBy(F.col("eventParams.bundleId").alias("bundleId")).agg(
         F.count(F.lit(1)).alias("purchases"),

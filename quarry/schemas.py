@@ -53,6 +53,16 @@ PURCHASE_FIELDS = T.StructType(
     ]
 )
 
+# For telling outcomes apart: whether eventParams is an object does not depend on
+# which of its fields are parsed, so one field is enough.
+OUTCOME_FIELDS = T.StructType(
+    [
+        T.StructField("eventName", T.StringType()),
+        T.StructField("eventTime", T.TimestampType()),
+        T.StructField("eventParams", T.StructType([T.StructField("device_id", T.StringType())])),
+    ]
+)
+
 
 def event_schema(*extra_params: T.StructField) -> T.StructType:
     """The event schema with ``eventParams`` widened by ``extra_params``."""
