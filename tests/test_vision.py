@@ -117,3 +117,16 @@ def test_request_errors_in_order(spark):
     assert got[3] == ("image_missing", True, None)
     assert got[4] == ("image_unreadable", True, None)
     assert got[5][0] is None and not got[5][1] and got[5][2].endswith("%")
+
+
+def test_salted_scoring_matches_plain(spark):
+    rows = [(f"img{i}", [float((i * j) % 7) / 7 for j in range(576)], 1 + i % 2) for i in range(30)]
+    train = spark.createDataFrame(rows, "path string, pixels array<float>, tag_id int")
+    tags = spark.createDataFrame([("alpha", 1), ("beta", 2)], "tag string, tag_id int")
+    models = model_table(fit_tagger(train, max_iter=10), tags).withColumn("iteration_id", F.lit(3).cast("bigint"))
+    images = train.withColumn("iteration_id", F.lit(3).cast("bigint"))
+
+    def scored(**kw):
+        return sorted((r["path"], str(r["predictions"])) for r in tag_probabilities(images, models, **kw).collect())
+
+    assert scored() == scored(hot_rows=0, salts=4)
