@@ -238,6 +238,24 @@ def device_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def device_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Play sessions per device: events at most ``gap`` apart in event time form one session.
+
+    A session runs from its first event to its last event plus the gap (a gap
+    of exactly ``gap`` keeps the session open). Session windows merge partially
+    on each task before the shuffle, so a device that sends a large share of
+    all events arrives as a few partial sessions.
+    """
+    device = F.col("eventParams.device_id")
+    sessions = events.filter(device.isNotNull()).groupBy(
+        device.alias("device_id"), F.session_window("eventTime", gap).alias("session")
+    ).agg(F.count(F.lit(1)).alias("events"))
+    return sessions.select(
+        "device_id", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
+        "events",
+    )
+
+
 def republish(events: DataFrame) -> DataFrame:
     """Decoded events back to wire messages, keyed by device for the broker."""
     return events.select(

@@ -18,6 +18,7 @@ from quarry.operators.events import (
     closed_windows,
     daily_active_devices,
     device_retention,
+    device_sessions,
     decode_events,
     late_events,
     parse_audit,
@@ -116,6 +117,11 @@ def device_retention_report(spark: SparkSession, root: str) -> DataFrame:
     return device_retention(clean_events(read_table(spark, root, MESSAGES)))
 
 
+def device_sessions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Play sessions per device, split where event time jumps by more than 30 minutes."""
+    return device_sessions(clean_events(read_table(spark, root, MESSAGES)))
+
+
 def bundle_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     """List-price revenue against reported amounts, per bundle."""
     return bundle_revenue(read_table(spark, root, MESSAGES))
@@ -313,3 +319,21 @@ SELECT cohort_date, platform, CAST(count(*) AS BIGINT) AS devices, CAST(sum(d1)
        CAST(sum(d7) AS BIGINT) AS day7_devices
 FROM per_device GROUP BY cohort_date, platform
 """
+
+DEVICE_SESSIONS_SQL = EVENT_PARAMS_SQL + """
+, dev AS (
+  SELECT eventParams.device_id AS device_id, eventTime FROM params WHERE eventParams.device_id IS NOT NULL
+), marked AS (
+  SELECT device_id, eventTime,
+         CASE WHEN lag(eventTime) OVER w IS NULL
+                   OR eventTime > lag(eventTime) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM dev WINDOW w AS (PARTITION BY device_id ORDER BY eventTime)
+), numbered AS (
+  SELECT device_id, eventTime,
+         sum(starts) OVER (PARTITION BY device_id ORDER BY eventTime ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM marked
+)
+SELECT device_id, min(eventTime) AS session_start, max(eventTime) + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS events
+FROM numbered GROUP BY device_id, session_no
+"""

@@ -260,3 +260,12 @@ def test_optional_bound_on_future_times(spark):
     bounded = closed_windows(bookings(msgs, max_ahead_seconds=86400),
                              kept.filter(F.unix_micros("eventTime") <= F.unix_micros("enqueuedTime") + 86400 * 10**6))
     assert [int(r["window_start"].timestamp()) - BASE for r in bounded.collect()] == [0]
+
+
+def test_device_sessions_split_on_gaps(spark):
+    from quarry.operators.events import device_sessions
+
+    minutes = [0, 29, 59, 90, 90, 200]
+    got = sorted((int(r["session_start"].timestamp()) - BASE, r["events"])
+                 for r in device_sessions(clean_events(envelopes(spark, [event("x", m) for m in minutes]))).collect())
+    assert got == [(0, 3), (90 * 60, 2), (200 * 60, 1)]
