@@ -55,7 +55,8 @@ def language_profiles(documents: DataFrame, lang_col: str = "lang", text_col: st
                 for text in texts:
                     words.update(LETTERS.findall(text.lower()))
                 counts = gram_counts(words)
-                yield pd.DataFrame({"lang": lang, "gram": list(counts), "times": np.fromiter(counts.values(), np.int64)})
+                if counts:
+                    yield pd.DataFrame({"lang": lang, "gram": list(counts), "times": np.fromiter(counts.values(), np.int64)})
 
     texts = documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
     totals = texts.mapInPandas(counted, "lang string, gram string, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))

@@ -191,7 +191,7 @@ def judge_quality(documents: DataFrame, rules: list[Rule], text_col: str = "text
     empty text has no words, which fails the base rules. All other columns stay.
     """
     ship_package(documents.sparkSession)
-    name = free_name(documents, "quality")
+    name = free_name(documents, "quality_verdict")
     statistics = F.col(name)
     judged = documents.withColumn(name, text_statistics(F.col(text_col)))
     failed, rule = base_failed(statistics), rejected_by(rules, statistics)
