@@ -2,8 +2,9 @@
 
 The index holds a posting (document, position) for every document word that any test
 phrase uses; no other word can be part of a match. A phrase is looked up by its rarest
-word first. Each of that word's postings, less the word's place in the phrase, is a
-possible start; the postings of the other words must then hold the places that follow.
+words. Each posting, less its word's place in the phrase, is a possible start; starts on
+which the rarest two lists agree are few, and the postings of all other words must then
+hold the places that follow.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.staging import broadcast_if_small, staged
 
+#: Rarest words of a phrase whose posting lists are intersected first.
+LEADING = 2
+
 
 def words_of(text: Column) -> Column:
     """Words: runs of digits, ASCII letters (lower-cased) and all non-ASCII characters."""
@@ -33,8 +37,10 @@ def item_phrases(items: DataFrame, width: int, id_col: str = "item_id", text_col
 
 
 def phrase_terms(phrases: DataFrame) -> DataFrame:
-    """(phrase, place, term) for each word of each distinct phrase."""
-    return phrases.select("phrase").distinct().select("phrase", F.posexplode(F.split("phrase", " ")).alias("place", "term"))
+    """(phrase, place, term) for each word of each distinct phrase; phrase is a number that ``phrases`` may give as ``number``."""
+    name = "number" if "number" in phrases.columns else "phrase"
+    places = F.posexplode(F.split("phrase", " ")).alias("place", "term")
+    return phrases.select(name, "phrase").distinct().select(F.col(name).alias("phrase"), places)
 
 
 def index_words(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -47,8 +53,8 @@ def index_words(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return staged(tokens.join(vocabulary, "term").select("term", "doc", "position"), "index-postings")
 
 
-def rarest_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """The rarest word of each phrase whose words all occur, as (phrase, place, term, length)."""
+def rarest_terms(postings: DataFrame, terms: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rarest words of each phrase whose words all occur, as (phrase, place, term, length)."""
     lengths = postings.groupBy("term").agg(F.count("*").alias("postings"))
     phrase = Window.partitionBy("phrase")
     return (
@@ -56,19 +62,25 @@ def rarest_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("length", F.count("*").over(phrase))
         .withColumn("known", F.count("postings").over(phrase))
         .withColumn("rank", F.row_number().over(phrase.orderBy("postings", "place")))
-        .where("known = length and rank = 1")
+        .where((F.col("known") == F.col("length")) & (F.col("rank") <= count))
         .select("phrase", "place", "term", "length")
     )
 
 
-def phrase_matches(postings: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Every exact occurrence of every phrase, as (doc, start, phrase, length)."""
-    terms = staged(phrase_terms(phrases), "phrase-terms")
-    anchors = broadcast_if_small(staged(rarest_terms(postings, terms), "phrase-anchors"))
+def phrase_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every exact occurrence of every phrase, as (doc, start, phrase, length).
+
+    ``terms`` has the phrases' words as phrase_terms returns them.
+    """
+    terms = staged(terms, "phrase-terms")
+    leading = broadcast_if_small(staged(rarest_terms(postings, terms, LEADING), "leading-terms"))
     starts = staged(
-        postings.join(anchors, "term")
+        postings.join(leading, "term")
         .where(F.col("position") >= F.col("place"))
-        .select("doc", (F.col("position") - F.col("place")).alias("start"), "phrase", "length"),
+        .groupBy("doc", (F.col("position") - F.col("place")).alias("start"), "phrase", "length")
+        .agg(F.count("*").alias("agreeing"))
+        .where(F.col("agreeing") == F.least("length", F.lit(LEADING)))
+        .drop("agreeing"),
         "phrase-starts",
     )
     touched = broadcast_if_small(staged(starts.select("doc").distinct(), "phrase-docs"))
@@ -77,19 +89,19 @@ def phrase_matches(postings: DataFrame, phrases: DataFrame) -> DataFrame:
         postings.join(touched, "doc", "left_semi")
         .join(expected, ["doc", "position", "term"])
         .groupBy("doc", "start", "phrase", "length")
-        .count()
-        .where(F.col("count") == F.col("length"))
-        .drop("count")
+        .agg(F.count("*").alias("found"))
+        .where(F.col("found") == F.col("length"))
+        .drop("found")
     )
 
 
-def proximity_matches(postings: DataFrame, phrases: DataFrame, span: int) -> DataFrame:
+def proximity_matches(postings: DataFrame, terms: DataFrame, span: int) -> DataFrame:
     """Stretches of ``span`` words that hold all of a phrase's words in any order, as (doc, start, phrase).
 
     Stretches are sought around each posting of the phrase's rarest word.
     """
-    terms = staged(phrase_terms(phrases), "near-terms")
-    anchors = rarest_terms(postings, terms).select("phrase", "term")
+    terms = staged(terms, "near-terms")
+    anchors = rarest_terms(postings, terms, 1).select("phrase", "term")
     around = F.sequence(F.greatest(F.col("position") - span + 1, F.lit(0)), F.col("position"))
     starts = postings.join(anchors, "term").select("doc", "phrase", F.explode(around).alias("start")).distinct()
     wanted = terms.select("phrase", "term").distinct()
@@ -122,10 +134,13 @@ def contamination(documents: DataFrame, items: DataFrame, width: int, id_col: st
         "document-words",
     )
     phrases = staged(item_phrases(items, width), "item-phrases")
-    matches = staged(phrase_matches(index_words(words, phrase_terms(phrases)), phrases), "phrase-matches")
+    numbers = staged(phrases.select("phrase").distinct().withColumn("number", F.monotonically_increasing_id()), "phrase-numbers")
+    terms = phrase_terms(numbers)
+    matches = staged(phrase_matches(index_words(words, terms), terms), "phrase-matches")
     covered = matches.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("length").cast("int") - 1)).alias("position"))
     hits = covered.distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
-    found = matches.select("doc", "phrase").distinct().join(phrases, "phrase").select("doc", "item_id").distinct()
+    items_of = staged(phrases.join(numbers, "phrase").select(F.col("number").alias("phrase"), "item_id"), "phrase-items")
+    found = matches.select("doc", "phrase").distinct().join(broadcast_if_small(items_of), "phrase").select("doc", "item_id").distinct()
     listed = found.groupBy("doc").agg(F.array_sort(F.collect_list("item_id")).alias("items"))
     return (
         words.select("doc", "own_id", "n_words")
