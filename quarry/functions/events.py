@@ -24,9 +24,24 @@ def parse_event(text: Column, schema: T.StructType = EVENT) -> Column:
 
     Permissive: junk gives a struct of nulls, a mistyped field is null on its own,
     unknown fields are ignored. JSON integers in timestamp fields are epoch
-    seconds; ISO-8601 strings parse; fractional or quoted numbers give null.
+    seconds; ISO-8601 strings parse; fractional or quoted numbers, and integers too
+    large for a timestamp, give null. Single-quoted text and text that goes on after
+    the closing brace are junk.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    times, texts = _fields_of(schema, T.TimestampType), _fields_of(schema, T.StringType)
+    # The parser would read a quoted number as a year and any number as text.
+    strict = F.regexp_replace(text, rf'("(?:{times})"\s*:\s*)(?:"[+-]?\d+"|-?\d{{14,}}(?=\s*[,}}]))', "$1null")
+    if texts:
+        strict = F.regexp_replace(strict, rf'("(?:{texts})"\s*:\s*)(?:-?\d[\d.eE+-]*|true|false)(?=\s*[,}}])', "$1null")
+    whole = F.when(text.isNull() | text.rlike(r"^\s*$|\}\s*$"), strict).otherwise("-")
+    return F.from_json(whole, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def _fields_of(schema: T.StructType, kind: type[T.DataType]) -> str:
+    """Names of the fields of a type, nested ones included, as alternatives of a pattern."""
+    names = [f.name for f in schema if isinstance(f.dataType, kind)]
+    nested = [_fields_of(f.dataType, kind) for f in schema if isinstance(f.dataType, T.StructType)]
+    return "|".join(x for x in (*names, *nested) if x)
 
 
 def event_date(ts: Column) -> Column:
@@ -41,8 +56,11 @@ def window_end(ts: Column, size_seconds: int = 300) -> Column:
 
 
 def money(amount: Column) -> Column:
-    """A double amount as an exact cent value, so sums do not depend on row order."""
-    return amount.cast(MONEY)
+    """A double amount as an exact cent value, so sums do not depend on row order.
+
+    An amount too large for the type is null, as a missing one is; it must not stop a stream.
+    """
+    return amount.try_cast(MONEY)
 
 
 def bundle_price(bundle: Column, prices: dict[str, str] | None = None) -> Column:

@@ -7,6 +7,8 @@ per row and referenced, rather than recomputed inside a lambda.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,5 +56,5 @@ def cross_entropy_term(logits: Column, label: Column) -> Column:
 
 
 def probability_loss_term(probabilities: Column, label: Column) -> Column:
-    """-ln p(label) for one row, from probabilities."""
-    return -F.log(F.get(probabilities, label.cast("int")))
+    """-ln p(label) for one row, from probabilities; a probability of zero counts as the least double."""
+    return -F.log(F.greatest(F.get(probabilities, label.cast("int")), F.lit(sys.float_info.min)))

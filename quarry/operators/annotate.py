@@ -21,7 +21,7 @@ ANNOTATION_SCHEMA = (
     "path string, captions array<struct<text:string,confidence:double>>, "
     "tags array<struct<name:string,confidence:double>>, error string"
 )
-FACE_SCHEMA = "path string, face_idx int, embedding array<float>"
+FACE_SCHEMA = "path string, face_idx int, embedding array<float>, error string"
 
 # An annotator maps (image bytes, requested features) to
 # {"captions": [(text, confidence), ...], "tags": [(name, confidence), ...]}.
@@ -59,7 +59,10 @@ def annotate_images(images: DataFrame, load_model: Callable[[], Annotator],
 
 
 def detect_faces(images: DataFrame, load_model: Callable[[], FaceModel]) -> DataFrame:
-    """Zero or more faces per image, each with its 0-based index and embedding."""
+    """Zero or more faces per image, each with its 0-based index and embedding.
+
+    An image on which the model fails gives one row with the error and no face.
+    """
     ship_package(images.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,12 +71,11 @@ def detect_faces(images: DataFrame, load_model: Callable[[], FaceModel]) -> Data
             rows = []
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    faces = model(content)
-                except Exception:
-                    faces = []
-                for i, emb in enumerate(faces):
-                    rows.append((path, i, [float(x) for x in emb]))
-            yield pd.DataFrame(rows, columns=["path", "face_idx", "embedding"])
+                    rows += [(path, i, [float(x) for x in emb], None) for i, emb in enumerate(model(content))]
+                except Exception as exc:
+                    rows.append((path, None, None, f"{type(exc).__name__}: {exc}"))
+            table = pd.DataFrame(rows, columns=["path", "face_idx", "embedding", "error"])
+            yield table.astype({"face_idx": "Int32"})
 
     return images.select("path", "content").mapInPandas(run, FACE_SCHEMA)
 

@@ -56,14 +56,15 @@ def keyed_split(df: DataFrame, key: str = "instant", train_percent: int = 70) ->
 
 
 def random_split(df: DataFrame, train_weight: float = 0.7, seed: int = 17) -> DataFrame:
-    """Label each row ``train`` or ``test`` at random, once, so the sides are disjoint and complete.
+    """Label each row ``train`` or ``test`` at random, so the sides are disjoint and complete.
 
-    The row with the largest draw always tests and the one with the smallest
-    always trains, so two or more rows never leave a side empty. Both extremes
-    are two scalars from one aggregate; the draws repeat exactly on the second
-    pass because ``rand`` is seeded per input partition.
+    The draw is a seeded hash of the row itself: it is the same in every run and on any
+    partitioning, and copies of a row are on one side. The row with the largest draw
+    always tests and the one with the smallest always trains, so two or more distinct
+    rows never leave a side empty.
     """
-    drawn = df.withColumn("_draw", F.rand(seed))
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
+    drawn = df.withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(1 << 52)) / F.lit(float(1 << 52)))
     lo, hi = drawn.agg(F.min("_draw"), F.max("_draw")).first()
     if lo is None:
         return drawn.withColumn("split", F.lit("train")).drop("_draw")

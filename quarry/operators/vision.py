@@ -86,47 +86,44 @@ def fit_tagger(train: DataFrame, max_iter: int = 100, reg: float = 1e-3) -> Logi
     return lr.fit(rows)
 
 
+#: Far below any real intercept, so that the softmax gives zero.
+UNSEEN_INTERCEPT = -1e6
+
+
 def model_table(model: LogisticRegressionModel, tags: DataFrame) -> DataFrame:
-    """A fitted tagger as rows ``(tag_id, tag_name, intercept, coefficients)``."""
+    """A fitted tagger as rows ``(tag_id, tag_name, intercept, coefficients)``, one for each tag.
+
+    A tag that had no readable picture, which the model may not know, gets a probability of zero.
+    """
     spark = tags.sparkSession
     matrix = model.coefficientMatrix.toArray()
     intercepts = model.interceptVector.toArray()
     rows = [(int(k + 1), float(intercepts[k]), [float(x) for x in matrix[k]]) for k in range(matrix.shape[0])]
     coefs = spark.createDataFrame(rows, "tag_id int, intercept double, coefficients array<double>")
-    return coefs.join(tags.select("tag_id", F.col("tag").alias("tag_name")), "tag_id")
+    unseen = F.array_repeat(F.lit(0.0), matrix.shape[1])
+    return tags.select("tag_id", F.col("tag").alias("tag_name")).join(coefs, "tag_id", "left").select(
+        "tag_id", "tag_name", F.coalesce("intercept", F.lit(UNSEEN_INTERCEPT)).alias("intercept"),
+        F.coalesce("coefficients", unseen).alias("coefficients"),
+    )
 
 
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
 
 
-def tag_probabilities(images: DataFrame, models: DataFrame, key: str = "iteration_id", hot_rows: int = 100_000,
-                      salts: int = 32) -> DataFrame:
+def tag_probabilities(images: DataFrame, models: DataFrame, key: str = "iteration_id") -> DataFrame:
     """Score each image with its model version: a sorted (tag_name, probability) list.
 
     ``images`` holds ``key`` and ``pixels``; ``models`` one row per (``key``, tag)
     with intercept and coefficients. The model rows are gathered per version
-    (a version has one row per class) and joined to the images on ``key``. A
-    version serving more than ``hot_rows`` images is salted: its images spread
-    over ``salts`` keys and its model row is copied to each, so one busy version
-    does not score everything in one task. The list of such versions has at most
-    (images / ``hot_rows``) rows, which bounds its broadcast.
+    (a version has one row per class) and joined to the images on ``key``. As a
+    version is one row, adaptive execution can split the images of a busy one, or
+    those without a version, over many tasks.
     """
     per_model = models.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("tag_id", "tag_name", "intercept", "coefficients"))).alias("classes")
     )
-    hot = (
-        images.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot"))
-    )
-    salted_images = images.join(F.broadcast(hot), key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*images.columns), F.lit(salts))).otherwise(F.lit(0))
-    ).drop("_hot")
-    salted_models = per_model.join(F.broadcast(hot), key, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    joined = salted_images.join(salted_models, [key, "_salt"], "left").drop("_salt")
+    joined = images.join(per_model, key, "left")
     logits = F.transform(F.col("classes"), lambda c: c["intercept"] + _dot(c["coefficients"], F.col("pixels")))
     probs = softmax(F.col("_logits"))
     scored = joined.withColumn("_logits", logits).withColumn(

@@ -10,9 +10,7 @@ input, so one input is fitted once.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +29,7 @@ from quarry.operators.demand import (
     rmse,
 )
 from quarry.operators.demand_model import fit_demand_model, grid_results, score
-from quarry.session import checkpoint_root, load_saved, read_table, table_path, work_dir
+from quarry.session import checkpoint_root, content_key, load_saved, read_table, work_dir
 from quarry.sources.warehouse import create_database, warehouse_overwrite
 
 log = logging.getLogger(__name__)
@@ -81,30 +79,20 @@ def demand_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     return hourly_profile(prepared_rows(spark, root))
 
 
-def _fingerprint(root: str) -> str:
-    path = table_path(root, RENTALS)
-    try:
-        stat = os.stat(path.removeprefix("file:"))
-        stamp = f"{stat.st_size}-{stat.st_mtime_ns}"
-    except OSError:
-        stamp = ""
-    return hashlib.md5(f"{os.path.abspath(root)}|{stamp}".encode()).hexdigest()[:16]
-
-
-def _model_path(spark: SparkSession, root: str) -> str:
-    return f"{checkpoint_root(spark)}/demand-model-v{MODEL_VERSION}-{_fingerprint(root)}"
-
-
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     valid, features = _valid(spark, root)
     return random_split(valid, 0.7, SPLIT_SEED), features
 
 
-def trained_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame, list[str]]:
-    """The fitted model for this input (fitted and saved once), its split rows and features."""
+def trained_model(spark: SparkSession, root: str, retrain: bool = False) -> tuple[PipelineModel, DataFrame, list[str]]:
+    """The fitted model for these rows, its split rows and features.
+
+    Saved models are named after the rows' content, so changed data never meets an old
+    model. With ``retrain`` a model is always fitted.
+    """
     split, features = _split(spark, root)
-    path = _model_path(spark, root)
-    saved = load_saved(PipelineModel.load, path)
+    path = f"{checkpoint_root(spark)}/demand-model-v{MODEL_VERSION}-{content_key(split)}"
+    saved = None if retrain else load_saved(spark, PipelineModel.load, path)
     if saved is not None:
         return saved, split, features
     train = split.filter(F.col("split") == "train").drop("split")
@@ -113,8 +101,8 @@ def trained_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFr
     return model, split, features
 
 
-def _test_predictions(spark: SparkSession, root: str) -> tuple[DataFrame, PipelineModel, DataFrame, list[str]]:
-    model, split, features = trained_model(spark, root)
+def _test_predictions(spark: SparkSession, root: str, retrain: bool = False) -> tuple[DataFrame, PipelineModel, DataFrame, list[str]]:
+    model, split, features = trained_model(spark, root, retrain)
     test = split.filter(F.col("split") == "test").drop("split")
     scored = score(model, test, features)
     return scored.select(LABEL, "prediction", *features), model, split, features
@@ -122,7 +110,7 @@ def _test_predictions(spark: SparkSession, root: str) -> tuple[DataFrame, Pipeli
 
 def demand_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Tune, fit, save, score held-out rows and publish them to the warehouse."""
-    predictions, _, split, _ = _test_predictions(spark, root)
+    predictions, _, split, _ = _test_predictions(spark, root, retrain=True)
     counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("demand rows: %s", counts)
     work = work_dir(spark, "demand_publish")

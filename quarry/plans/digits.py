@@ -7,9 +7,7 @@ shards under ``.../train/`` and ``.../test/``.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +28,7 @@ from quarry.operators.neural import (
     perceptron_forward,
     probabilities,
 )
-from quarry.session import checkpoint_root, load_saved, read_table, table_path, work_dir
+from quarry.session import checkpoint_root, content_key, load_saved, read_table, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -89,27 +87,19 @@ def training_roles(images: DataFrame) -> DataFrame:
     return roles.unionByName(labelled.filter(F.col("split") == "test"))
 
 
-def _fingerprint(root: str) -> str:
-    path = table_path(root, FILES)
-    try:
-        stat = os.stat(path.removeprefix("file:"))
-        stamp = f"{stat.st_size}-{stat.st_mtime_ns}"
-    except OSError:
-        stamp = ""
-    return hashlib.md5(f"{os.path.abspath(root)}|{stamp}".encode()).hexdigest()[:16]
-
-
 def _model_dir(spark: SparkSession, root: str) -> str:
-    return f"{checkpoint_root(spark)}/digit-model-v{MODEL_VERSION}-{_fingerprint(root)}"
+    """Where the network for these files is saved: named after their content."""
+    return f"{checkpoint_root(spark)}/digit-model-v{MODEL_VERSION}-{content_key(read_table(spark, root, FILES))}"
 
 
-def trained_classifier(spark: SparkSession, root: str) -> tuple[MultilayerPerceptronClassificationModel, DataFrame,
-                                                                 dict]:
-    """The digit network for this input, trained and saved once, with its rows and history."""
+def trained_classifier(
+    spark: SparkSession, root: str, retrain: bool = False
+) -> tuple[MultilayerPerceptronClassificationModel, DataFrame, dict]:
+    """The digit network for this input, with its rows and history; saved ones are used unless ``retrain`` is set."""
     rows = training_roles(_images(spark, root))
     path = _model_dir(spark, root)
-    model = load_saved(MultilayerPerceptronClassificationModel.load, f"{path}/model")
-    history = load_saved(lambda p: spark.read.json(p).first().asDict(), f"{path}/history")
+    model = None if retrain else load_saved(spark, MultilayerPerceptronClassificationModel.load, f"{path}/model")
+    history = load_saved(spark, lambda p: spark.read.json(p).first().asDict(), f"{path}/history")
     if model is not None and history is not None:
         return model, rows, history
     run = fit_neural_classifier(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation"))
@@ -123,7 +113,7 @@ def trained_classifier(spark: SparkSession, root: str) -> tuple[MultilayerPercep
 
 def digit_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     """Train the network and report images, error rate and cross-entropy per split."""
-    model, rows, history = trained_classifier(spark, root)
+    model, rows, history = trained_classifier(spark, root, retrain=True)
     log.info("loss per iteration: %s", history["losses"])
     scored = probabilities(model, rows)
     return split_metrics(scored, probability_loss_term(F.col("probabilities"), F.col("label")))

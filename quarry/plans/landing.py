@@ -13,6 +13,8 @@ from quarry.sources.warehouse import create_database
 
 log = logging.getLogger(__name__)
 
+LISTING = "landed_files"
+
 
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a landing folder with size and modification time (content not read)."""
@@ -27,11 +29,10 @@ def load_landing(spark: SparkSession, folder: str, files: dict[str, str], schema
     ``files`` maps a table name to a file (or folder) name inside ``folder``.
     The database is created at ``location`` if it does not exist. Returns one
     row per saved table with its row and column counts, read back from the table.
+    The full listing of the folder is saved beside them as ``landed_files``.
     """
-    listing = list_landing(spark, folder)
-    for row in listing.take(100):
-        log.info("landed %s (%d bytes, %s)", row["path"], row["length"], row["modificationTime"])
     create_database(spark, database, location)
+    list_landing(spark, folder).write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{LISTING}`")
     results = []
     for table, name in files.items():
         path = f"{folder.rstrip('/')}/{name}"

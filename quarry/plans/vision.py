@@ -26,7 +26,7 @@ from quarry.operators.vision import (
     tag_probabilities,
     train_predictions,
 )
-from quarry.session import checkpoint_root, read_table
+from quarry.session import checkpoint_root, path_exists, read_table
 from quarry.sources.files import inventory, labelled_files
 
 log = logging.getLogger(__name__)
@@ -83,11 +83,10 @@ class Registry:
         self.path = path
 
     def _next_id(self, table: str, column: str) -> int:
-        try:
-            current = self.spark.read.parquet(f"{self.path}/{table}").agg(F.max(column)).first()[0]
-        except Exception:
-            current = None
-        return (current or 0) + 1
+        path = f"{self.path}/{table}"
+        if not path_exists(self.spark, path):
+            return 1
+        return (self.spark.read.parquet(path).agg(F.max(column)).first()[0] or 0) + 1
 
     def _append(self, table: str, row: tuple, schema: str) -> None:
         self.spark.createDataFrame([row], schema).write.mode("append").parquet(f"{self.path}/{table}")

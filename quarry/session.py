@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -67,8 +68,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
@@ -109,9 +110,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def load_saved(loader, path: str):
-    """``loader(path)`` when something was saved there, else None (any file system)."""
-    try:
-        return loader(path)
-    except Exception:
-        return None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def load_saved(spark: SparkSession, loader, path: str):
+    """``loader(path)`` when something was saved there, else None; a damaged save is an error."""
+    return loader(path) if path_exists(spark, path) else None
+
+
+def content_key(rows: DataFrame) -> str:
+    """A short key made from the rows themselves, whatever their order, to name what was derived from them."""
+    values = F.xxhash64(*(F.col(c) for c in rows.columns)).cast("decimal(38,0)")
+    count, total = rows.agg(F.count(F.lit(1)), F.sum(values)).first()
+    return f"{count}-{abs(int(total or 0)):x}"

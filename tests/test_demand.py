@@ -97,3 +97,10 @@ def test_planted_demand_model_beats_mean(spark):
     assert err < base
     unseen = spark.createDataFrame([(9.0, 1.0, 8.0, 0.5, 0.0)], df.schema)
     assert score(model, unseen, features).first()["prediction"] is None
+
+
+def test_random_split_does_not_depend_on_partitions(spark):
+    rows = spark.range(2000).selectExpr("id % 900 as a", "cast(id % 900 as string) as b")
+    two, eight = (random_split(rows.repartition(n), 0.7, seed=5).distinct() for n in (2, 8))
+    assert sorted(map(tuple, two.collect())) == sorted(map(tuple, eight.collect()))
+    assert two.count() == 900  # copies are on one side

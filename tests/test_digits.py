@@ -134,3 +134,10 @@ def test_batch_predict_any_row_count(spark):
         assert len(rows) == n
         for r in rows:
             assert r["probabilities"][1] == 1.0 and len(r["probabilities"]) == 10
+
+
+def test_a_probability_of_zero_is_a_large_loss(spark):
+    from quarry.functions.tensors import probability_loss_term
+
+    loss = spark.range(1).select(probability_loss_term(F.array(F.lit(0.0), F.lit(1.0)), F.lit(0))).first()[0]
+    assert loss > 700

@@ -269,3 +269,20 @@ def test_device_sessions_split_on_gaps(spark):
     got = sorted((int(r["session_start"].timestamp()) - BASE, r["events"])
                  for r in device_sessions(clean_events(envelopes(spark, [event("x", m) for m in minutes]))).collect())
     assert got == [(0, 3), (90 * 60, 2), (200 * 60, 1)]
+
+
+def test_strict_decoding(spark):
+    from quarry.functions.events import money, parse_event
+
+    # Made-up bodies with one fault each.
+    cases = {
+        '{"eventName": "a", "eventTime": 60}': ("a", 60), '{"eventName": "a", "eventTime": 60} junk': (None, None),
+        "{'eventName': 'a'}": (None, None), '{"eventName": "a", "eventTime": "2026"}': ("a", None),
+        '{"eventName": 5, "eventTime": 60}': (None, 60), '{"eventName": "a", "eventTime": 1772409600000000000}': ("a", None),
+        '{"eventName": "1970-01-01", "eventTime": "1970-01-01T00:01:00Z"}\n': ("1970-01-01", 60),
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    event = parse_event(F.col("text"))
+    got = {r[0]: (r[1], r[2]) for r in rows.select("text", event["eventName"], F.unix_seconds(event["eventTime"])).collect()}
+    assert got == cases
+    assert spark.range(1).select(money(F.lit(1e17)), money(F.lit(0.99))).first()[0] is None

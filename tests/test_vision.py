@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.annotate import detect_faces
+from quarry.plans.vision import Registry
 from quarry.operators.vision import (
     decode_greymap,
     default_versions,
@@ -94,7 +97,7 @@ def test_format_score_rounding(spark):
 
 
 def test_request_errors_in_order(spark):
-    from quarry.plans.vision import score_requests
+    from quarry.plans.vision import Registry, score_requests
 
     projects = spark.createDataFrame([(1, "a", T0), (2, "b", T0)], "project_id bigint, project_name string, created_at timestamp")
     iterations = spark.createDataFrame([(10, 1, "Completed", T0, T0), (11, 2, "Failed", T0, T0)],
@@ -119,14 +122,39 @@ def test_request_errors_in_order(spark):
     assert got[5][0] is None and not got[5][1] and got[5][2].endswith("%")
 
 
-def test_salted_scoring_matches_plain(spark):
+def test_tag_probabilities_match_the_softmax(spark):
     rows = [(f"img{i}", [float((i * j) % 7) / 7 for j in range(576)], 1 + i % 2) for i in range(30)]
     train = spark.createDataFrame(rows, "path string, pixels array<float>, tag_id int")
-    tags = spark.createDataFrame([("alpha", 1), ("beta", 2)], "tag string, tag_id int")
-    models = model_table(fit_tagger(train, max_iter=10), tags).withColumn("iteration_id", F.lit(3).cast("bigint"))
+    # No picture of the last tag: it still gets a probability, of zero.
+    tags = spark.createDataFrame([("alpha", 1), ("beta", 2), ("unseen", 3)], "tag string, tag_id int")
+    model = fit_tagger(train, max_iter=10)
+    models = model_table(model, tags).withColumn("iteration_id", F.lit(3).cast("bigint"))
     images = train.withColumn("iteration_id", F.lit(3).cast("bigint"))
-
-    def scored(**kw):
-        return sorted((r["path"], str(r["predictions"])) for r in tag_probabilities(images, models, **kw).collect())
-
-    assert scored() == scored(hot_rows=0, salts=4)
+    images = images.unionByName(images.limit(1).withColumns({"iteration_id": F.lit(None).cast("bigint"), "path": F.lit("none")}))
+    got = {r["path"]: r["predictions"] for r in tag_probabilities(images, models).collect()}
+    assert got.pop("none") is None and len(got) == 30
+    for path, pixels, _ in rows:
+        logits = model.coefficientMatrix.toArray() @ np.array(pixels, np.float32) + model.interceptVector.toArray()
+        want = np.exp(logits - logits.max()) / np.exp(logits - logits.max()).sum()
+        found = {p["tag_name"]: p["probability"] for p in got[path]}
+        assert np.allclose([found["alpha"], found["beta"], found["unseen"]], [*want, 0])
+
+
+def test_registry_ids_go_on_and_damage_is_reported(spark, scratch):
+    registry = Registry(spark, scratch)
+    assert [registry.register_project("a", T0)[0] for _ in range(2)] == [1, 2]
+    with open(f"{scratch}/iterations", "w") as damaged:  # made up: a table that can't be read
+        damaged.write("junk")
+    with pytest.raises(Exception):
+        registry.new_iteration_id()
+
+
+def test_face_model_failures_are_reported(spark):
+    images = spark.createDataFrame([("a", b"1"), ("b", b"0"), ("c", b"")], "path string, content binary")
+
+    def load():
+        return lambda content: [[1 / int(content)]] if content else []
+
+    rows = {r["path"]: r for r in detect_faces(images, load).collect()}
+    assert rows["a"]["embedding"] == [1.0] and rows["a"]["error"] is None
+    assert rows["b"]["face_idx"] is None and rows["b"]["error"].startswith("ZeroDivisionError") and "c" not in rows
