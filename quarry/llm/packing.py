@@ -7,6 +7,7 @@ round, in which those of many partitions meet, until one group has seen all that
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -73,7 +74,8 @@ def pack_documents(
         table = pd.DataFrame(pieces, columns=["id", "piece", "start", "length", "ids"])
         sequences, table["offset"] = best_fit(table["length"].to_numpy(), capacity)
         table["local_id"] = (part << 36) + first + sequences
-        return table
+        table["ids_crc32"] = [zlib.crc32(x) for x in table["ids"]]
+        return table if keep_ids else table.drop(columns="ids")
 
     def locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces: list[tuple] = []
@@ -93,10 +95,9 @@ def pack_documents(
             yield packed(pieces, part, used)
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.spark_partition_id().alias("part"))
-    pieces = texts.mapInPandas(
-        locally, f"id {kind}, piece int, start long, length long, ids binary, offset long, local_id long"
-    ).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = staged(pieces if keep_ids else pieces.drop("ids"), "packed-pieces")
+    ids = "ids binary, " * keep_ids
+    schema = f"id {kind}, piece int, start long, length long, {ids}offset long, local_id long, ids_crc32 long"
+    pieces = staged(texts.mapInPandas(locally, schema), "packed-pieces")
     moved = merge_underfull(pieces.groupBy("local_id").agg(F.sum("length").alias("used")), capacity)
     placed = pieces.join(broadcast_if_small(moved), "local_id", "left")
     return placed.select(

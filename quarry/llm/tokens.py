@@ -7,17 +7,19 @@ from array import array
 
 #: Unicode white space, as the tokenizers' own patterns see it.
 SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Pieces that a worker remembers.
-REMEMBERED = 400_000
+#: Letters and marks between which words surely end: a letter and a mark are never one token.
+LETTERS, MARKS = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF", ".,;:!?*#$%&|"
+PIECES = re.compile(f"[{SPACE}]*(?:[{LETTERS}]+(?=[{SPACE}{MARKS}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
+#: Pieces that a worker remembers: the first that it meets, which are the frequent ones.
+REMEMBERED = 700_000
 
 
 class TextEncoder(dict):
     """Encodes texts piece by piece and remembers the pieces' ids as bytes (32-bit, little-endian).
 
-    A piece is a word with the white space before it. Tokenizers that split texts into words
-    never join characters across the end of a word, so the ids are those of the whole text;
-    the same few words make up most of a corpus and are encoded once. Strings of special
+    A piece is a word, or what follows it, with the white space before it. Tokenizers that split
+    texts into words never join characters across the end of a word, so the ids are those of
+    the whole text; the same few words make up most of a corpus and are encoded once. Strings of special
     tokens in a text are ordinary text.
     """
 
@@ -27,18 +29,21 @@ class TextEncoder(dict):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        self.lowers = self.normalizer is not None and self.normalizer.normalize_str("Aa") == "aa"
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         plain = self.normalizer.normalize_str(piece) if self.normalizer else piece
-        ids = array("I", [t.id for part, _ in self.splitter.pre_tokenize_str(plain) for t in self.model.tokenize(part)])
-        self[piece] = found = ids.tobytes()
-        return found
+        ids = array("I", [t.id for part, _ in self.splitter.pre_tokenize_str(plain) for t in self.model.tokenize(part)]).tobytes()
+        if len(self) < REMEMBERED:
+            self[piece] = ids
+        return ids
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 32-bit integers; none for null."""
-        return b"".join(map(self.__getitem__, PIECES.findall(text or "")))
+        text = text or ""
+        if self.lowers:  # A-Z at once, so that a word is encoded once for all its spellings
+            text = text.encode(errors="replace").lower().decode()
+        return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
