@@ -7,9 +7,7 @@ is compared with every profile by how far each n-gram is out of its place.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,55 +16,73 @@ from pyspark.sql import functions as F
 
 from quarry.session import ship_package
 
-LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST = 3
+GAPS = re.compile(r"[\W\d_]+")
+SPACE = ord(" ")
 #: N-grams in a language's profile, and at most in a document's.
 PROFILE = 400
 UNKNOWN = "und"
+LETTERS_AT_ONCE = 1 << 20
 
 
-@lru_cache(maxsize=200_000)
-def word_grams(word: str) -> tuple[str, ...]:
-    """All runs of 1 to ``LONGEST`` characters of a word between spaces, but for the bare space."""
-    padded = f" {word} "
-    return tuple(padded[i : i + n] for n in range(1, LONGEST + 1) for i in range(len(padded) - n + 1) if n > 1 or padded[i] != " ")
+def added_up(grams: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams, ascending, and their summed counts."""
+    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
+    return distinct, np.bincount(at, np.concatenate(times), len(distinct)).astype(np.int64)
 
 
-def gram_counts(words: Counter) -> Counter:
-    counts: dict[str, int] = defaultdict(int)
-    for word, times in words.items():
-        for gram in word_grams(word):
-            counts[gram] += times
-    return counts
+def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of one to three characters in a text's words, each with a space around it, and their counts.
 
-
-def language_profiles(documents: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, list[str]]:
+    An n-gram is a number, 21 bits for each character. There are none without a letter.
+    """
+    words = GAPS.sub(" ", (text or "").lower()).strip()
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    letters = np.frombuffer(f" {words} ".encode("utf-32-le", errors="replace"), "<u4").astype(np.int64)
+    grams, times = [], []
+    for first in range(0, len(letters), LETTERS_AT_ONCE):
+        one = letters[first : first + LETTERS_AT_ONCE]
+        two = letters[first : first + LETTERS_AT_ONCE + 1]
+        three = letters[first : first + LETTERS_AT_ONCE + 2]
+        pairs = two[:-1] << 21 | two[1:]
+        runs = three[:-2] << 42 | three[1:-1] << 21 | three[2:]
+        found = np.concatenate([one[one != SPACE], pairs, runs[three[1:-1] != SPACE]])
+        distinct, counts = np.unique(found, return_counts=True)
+        grams.append(distinct)
+        times.append(counts)
+    return (grams[0], times[0]) if len(grams) == 1 else added_up(grams, times)
+
+
+def language_profiles(documents: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, list[int]]:
     """The ``PROFILE`` most frequent n-grams of every language, counted over all given documents.
 
     Ties go by the n-gram itself. Rows without a language or a text teach nothing. Only the
-    finished profiles, a few hundred short strings for each language, reach the driver.
+    finished profiles, a few hundred numbers for each language, reach the driver.
     """
     ship_package(documents.sparkSession)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words: Counter = Counter()
+                waiting, held = [gram_counts(None)], 0
                 for text in texts:
-                    words.update(LETTERS.findall(text.lower()))
-                counts = gram_counts(words)
-                if counts:
-                    yield pd.DataFrame({"lang": lang, "gram": list(counts), "times": np.fromiter(counts.values(), np.int64)})
+                    waiting.append(gram_counts(text))
+                    held += len(waiting[-1][0])
+                    if held > LETTERS_AT_ONCE:
+                        waiting, held = [added_up(*map(list, zip(*waiting, strict=True)))], 0
+                grams, times = added_up(*map(list, zip(*waiting, strict=True)))
+                if len(grams):
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "times": times})
 
     texts = documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
-    totals = texts.mapInPandas(counted, "lang string, gram string, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    totals = texts.mapInPandas(counted, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
     ranked = totals.withColumn("rank", rank).where(F.col("rank") <= PROFILE)
     profiles = ranked.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "gram"))).alias("grams"))
     return {row["lang"]: [x["gram"] for x in row["grams"]] for row in profiles.orderBy("lang").collect()}
 
 
-def identify_language(text: Column, profiles: dict[str, list[str]]) -> Column:
+def identify_language(text: Column, profiles: dict[str, list[int]]) -> Column:
     """Struct of lang (the nearest profile's language) and score.
 
     The score is 1 for a text whose n-grams all stand where the profile has them and 0
@@ -74,19 +90,18 @@ def identify_language(text: Column, profiles: dict[str, list[str]]) -> Column:
     there are no profiles, is ``und`` with score 0. Equally near profiles: the first by name.
     """
     langs = sorted(profiles)
-    known = {gram: i for i, gram in enumerate(sorted({g for grams in profiles.values() for g in grams}))}
-    places = np.full((len(known) + 1, len(langs)), -1, np.int32)  # the last row is for unknown n-grams
+    known = np.array(sorted({gram for grams in profiles.values() for gram in grams}), np.int64)
+    places = np.full((len(known) + 1, len(langs)), -1)  # the last row is for unknown n-grams
     for column, lang in enumerate(langs):
-        for place, gram in enumerate(profiles[lang]):
-            places[known[gram], column] = place
+        places[np.searchsorted(known, profiles[lang]), column] = np.arange(len(profiles[lang]))
 
-    def nearest(content: str | None) -> tuple[str, float]:
-        words = Counter(LETTERS.findall((content or "").lower()))
-        if not words or not langs:
+    def nearest(text: str | None) -> tuple[str, float]:
+        grams, times = gram_counts(text)
+        if not len(grams) or not langs:
             return UNKNOWN, 0.0
-        counts = gram_counts(words)
-        top = sorted(counts, key=lambda g: (-counts[g], g))[:PROFILE]
-        there = places[[known.get(g, -1) for g in top]]
+        top = grams[np.argsort(-times, kind="stable")[:PROFILE]]
+        at = np.searchsorted(known, top)
+        there = places[np.where(known[np.minimum(at, len(known) - 1)] == top, at, len(known))]
         away = np.where(there < 0, PROFILE, np.abs(there - np.arange(len(top))[:, None])).sum(axis=0)
         best = int(away.argmin())
         return langs[best], float(1 - away[best] / (PROFILE * len(top)))
