@@ -21,7 +21,7 @@ from quarry.llm.tokens import encoder
 from quarry.session import ship_package
 
 #: Tokens that a partition packs at once.
-TOKENS_AT_ONCE = 12_000_000
+TOKENS_AT_ONCE = 3_000_000
 #: A sequence with no more room than this share of its capacity is finished.
 SPARE = 0.002
 #: Underfull sequences that one task merges.
