@@ -29,7 +29,7 @@ def test_simple8b_round_trip():
     assert len(token_files.pack_ids(np.ones(600, np.uint64))[0]) == 10
 
 
-def test_token_files_round_trip(odd, empty, tokenizer, scratch, monkeypatch):
+def test_token_files_round_trip(odd, empty, tokenizer, scratch):
     path = tokenizer("byte_bpe_50k.json")
     found = token_files.read_token_files(token_files.write_token_files(odd, scratch, path, 2)).orderBy("start").collect()
     encoder = tokens.TextEncoder(path)
@@ -47,13 +47,12 @@ def check_packed(table, capacity):
         assert own["length"].sum() <= capacity
 
 
-def test_packing(spark, odd, empty, tokenizer, monkeypatch):
+def test_packing(odd, empty, tokenizer):
     path = tokenizer("word_bpe_49k.json")
     table = packing.pack_documents(odd, path, 1, 64).toPandas()
     check_packed(table, 64)
     encoder = tokens.TextEncoder(path)
     want = sorted(encoder.ids(r["text"]) + b"\1\0\0\0" for r in odd.collect())
-    table["document"] = (table["start"] == 0).cumsum() if table["piece"].is_monotonic_increasing else table["doc_id"]
     assert table["length"].sum() == sum(map(len, want)) // 4
     assert all(zlib.crc32(x) == c for x, c in zip(table["ids"], table["ids_crc32"], strict=True))
     assert packing.pack_documents(empty, path, 1, 64).count() == 0
