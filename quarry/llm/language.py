@@ -14,14 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import ship_package
+from quarry.llm.staging import ready_workers
 
 GAPS = re.compile(r"[\W\d_]+")
 SPACE = ord(" ")
 #: N-grams in a language's profile, and at most in a document's.
 PROFILE = 400
 UNKNOWN = "und"
-LETTERS_AT_ONCE = 1 << 20
+LETTERS_AT_ONCE = 1 << 18
 
 
 def added_up(grams: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +59,7 @@ def language_profiles(documents: DataFrame, lang_col: str = "lang", text_col: st
     Ties go by the n-gram itself. Rows without a language or a text teach nothing. Only the
     finished profiles, a few hundred numbers for each language, reach the driver.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

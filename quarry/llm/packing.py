@@ -16,9 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import broadcast_if_small, staged
+from quarry.llm.staging import broadcast_if_small, ready_workers, staged
 from quarry.llm.tokens import encoder
-from quarry.session import ship_package
 
 #: Tokens that a partition packs at once.
 TOKENS_AT_ONCE = 3_000_000
@@ -66,7 +65,7 @@ def pack_documents(
     full length but for the last. A null or empty text is its end token alone. Ids are
     carried, never compared, so they may be null or repeated. Other columns aren't read.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     kind = documents.schema[id_col].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
 

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.labelled import labelled_sample
-from quarry.llm.staging import free_name
-from quarry.session import ship_package
+from quarry.llm.staging import free_name, ready_workers
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long, n_marks long"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -174,7 +173,7 @@ def fit_quality_rules(documents: DataFrame, labels: DataFrame, id_col: str = "do
 
     Documents that fail the base rules teach nothing. Without labels the list is empty.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     sample = labelled_sample(documents, labels, "quality", SAMPLE_ROWS, id_col, text_col)
     statistics = F.col("statistics")
     table = sample.select(text_statistics(F.col("text")).alias("statistics"), (F.col("label") == 0).alias("poor"))
@@ -190,7 +189,7 @@ def judge_quality(documents: DataFrame, rules: list[Rule], text_col: str = "text
     document is kept if neither the base rules nor a learned one reject it. A null or
     empty text has no words, which fails the base rules. All other columns stay.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     name = free_name(documents, "quality_verdict")
     statistics = F.col(name)
     judged = documents.withColumn(name, text_statistics(F.col(text_col)))

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.labelled import labelled_sample
 from quarry.llm.positions import running_sums
-from quarry.llm.staging import staged
-from quarry.session import ship_package
+from quarry.llm.staging import ready_workers, staged
 
 BUCKETS = 10_000
 #: Target documents that the target model is fitted on at most.
@@ -63,7 +62,7 @@ def importance_sample(
     the weight alone, so a run can be repeated; ties go by id. Null and empty texts have
     weight 1 (log 0). Without labels the two models agree, and everything is kept.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     target = labelled_sample(documents, labels.where(F.col(label) == 1), label, TARGET_ROWS, id_col, text_col)
     known = labels.agg(F.avg(F.col(label))).first()[0]

@@ -21,8 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import broadcast_if_small, staged
-from quarry.session import ship_package
+from quarry.llm.staging import broadcast_if_small, ready_workers, staged
 
 #: Parts that the 64 bits are cut into, each with its own tree.
 PARTS = 3
@@ -56,7 +55,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int, id_col: str, text_col: str = "text") -> DataFrame:
     """(id, fingerprint) of every document; the 64 bits are held in a signed long."""
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     kind = documents.schema[id_col].dataType.simpleString()
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

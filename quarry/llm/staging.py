@@ -4,13 +4,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, ship_package
 
 #: A side of a join is broadcast only after it was counted and found no longer than this.
 BROADCAST_ROWS = 1_000_000
+BATCH_LIMIT, SPARK_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Make this package known to Python workers, and send them few megabytes of texts at once.
+
+    A batch is held several times over, in Spark and in Python, by every running task. A
+    session that has a batch limit of its own keeps it.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_LIMIT) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_LIMIT, "4m")
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.files import read_range, store_of
 from quarry.llm.positions import running_sums
-from quarry.llm.staging import staged
+from quarry.llm.staging import ready_workers, staged
 from quarry.llm.tokens import encoder
-from quarry.session import ship_package
 
 MAGIC = b"QTOKENS1"
 #: Ids in a word by selector, and their width in bits; the last selector is the escape.
@@ -124,7 +123,7 @@ def write_token_files(
     repeated ids are neighbours; null and empty texts are their end token alone. The ids
     must be integers. Other columns aren't read.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,7 +180,7 @@ def read_token_files(index: DataFrame) -> DataFrame:
                     }
                 )
 
-    ship_package(index.sparkSession)
+    ready_workers(index.sparkSession)
     placed = running_sums(index, [F.col("part"), F.col("block")], {"ids": F.col("ids")}, "token-blocks")
     tasks = max(1, placed.sparkSession.sparkContext.defaultParallelism)
     tasks = max(tasks, index.count() // 16)

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.files import store_of
-from quarry.llm.staging import staged
-from quarry.session import ship_package
+from quarry.llm.staging import ready_workers, staged
 
 #: Magic number of the skippable frame that holds a dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -74,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     all if none has an id. Null payloads count as empty. Each attempt of a task writes a file
     of its own, and only those of finished tasks are listed. Other columns aren't read.
     """
-    ship_package(pages.sparkSession)
+    ready_workers(pages.sparkSession)
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     own = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), html.alias("html"))
     dictionary = train_dictionary(own)
@@ -168,7 +167,7 @@ def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
     def frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
 
-    ship_package(archives.sparkSession)
+    ready_workers(archives.sparkSession)
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     found = archives.repartition(max(1, archives.count())).mapInPandas(read, schema)
     return found if keep_payload else found.drop("payload")
