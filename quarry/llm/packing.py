@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import broadcast_if_small, ready_workers, staged
-from quarry.llm.tokens import encoder
+from quarry.llm.tokens import TextEncoder
 
 #: Tokens that a partition packs at once.
 TOKENS_AT_ONCE = 3_000_000
@@ -79,7 +79,7 @@ def pack_documents(
     def locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces: list[tuple] = []
         part = held = used = 0
-        texts = encoder(tokenizer)
+        texts = TextEncoder(tokenizer)  # dropped with the task, so that later steps have the memory
         for batch in batches:
             for key, text, part in zip(batch["id"], batch["text"], batch["part"], strict=True):
                 ids = texts.ids(text) + end
