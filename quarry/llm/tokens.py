@@ -9,6 +9,7 @@ from array import array
 SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Letters and marks between which words surely end: a letter and a mark are never one token.
 LETTERS, MARKS = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF", ".,;:!?*#$%&|"
+WORD = re.compile(f" ?[{LETTERS}]+")
 PIECES = re.compile(f"[{SPACE}]*(?:[{LETTERS}]+(?=[{SPACE}{MARKS}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
 #: Pieces that a worker remembers: the first that it meets, which are the frequent ones.
 REMEMBERED = 400_000
@@ -30,10 +31,19 @@ class TextEncoder(dict):
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("Aa") == "aa"
+        letters = filter(re.compile(f"[{LETTERS}]").match, map(chr, range(256)))
+        self.spelling = {ord(letter): "".join(self._parts(letter)) for letter in letters}
+        self.spelling[ord(" ")] = "".join(self._parts(" a")).removesuffix("a")
 
-    def __missing__(self, piece: str) -> bytes:
+    def _parts(self, piece: str) -> list[str]:
+        """What the model encodes of a piece, as the tokenizer splits and spells it."""
         plain = self.normalizer.normalize_str(piece) if self.normalizer else piece
-        ids = array("I", [t.id for part, _ in self.splitter.pre_tokenize_str(plain) for t in self.model.tokenize(part)]).tobytes()
+        return [part for part, _ in self.splitter.pre_tokenize_str(plain)]
+
+    def __missing__(self, piece: str) -> bytes:
+        # a word is never split, and is spelled letter by letter
+        parts = [piece.translate(self.spelling)] if WORD.fullmatch(piece) else self._parts(piece)
+        ids = array("I", [t.id for part in parts for t in self.model.tokenize(part)]).tobytes()
         if len(self) < REMEMBERED:
             self[piece] = ids
         return ids
