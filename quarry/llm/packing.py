@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import broadcast_if_small, ready_workers, staged
-from quarry.llm.tokens import TextEncoder
+from quarry.llm.tokens import TextEncoder, encoder
 
 #: Tokens that a partition packs at once.
 TOKENS_AT_ONCE = 3_000_000
@@ -55,7 +55,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 def pack_documents(
     documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text",
-    keep_ids: bool = True,
+    keep_ids: bool = True, keep_words: bool = False,
 ) -> DataFrame:
     """Encode every document, end it with ``end_id`` and pack all into sequences of ``capacity`` tokens.
 
@@ -64,6 +64,8 @@ def pack_documents(
     sequence_id and offset. Only documents longer than ``capacity`` are cut, into pieces of
     full length but for the last. A null or empty text is its end token alone. Ids are
     carried, never compared, so they may be null or repeated. Other columns aren't read.
+    With ``keep_words`` a worker remembers encoded words from task to task, which is faster
+    but leaves less memory to whatever the session runs next.
     """
     ready_workers(documents.sparkSession)
     kind = documents.schema[id_col].dataType.simpleString()
@@ -79,7 +81,7 @@ def pack_documents(
     def locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces: list[tuple] = []
         part = held = used = 0
-        texts = TextEncoder(tokenizer)  # dropped with the task, so that later steps have the memory
+        texts = encoder(tokenizer) if keep_words else TextEncoder(tokenizer)
         for batch in batches:
             for key, text, part in zip(batch["id"], batch["text"], batch["part"], strict=True):
                 ids = texts.ids(text) + end

@@ -73,7 +73,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096."""
     return pack_documents(
-        read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_END, SEQUENCE_TOKENS, keep_ids=False
+        read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_END, SEQUENCE_TOKENS,
+        keep_ids=False, keep_words=True,
     ).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
