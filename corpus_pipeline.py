@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import contamination
-from quarry.llm.language import UNKNOWN, identify_language, language_profiles
+from quarry.llm.language import identify_language, language_profiles, lowest_scores
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality_rules import fit_quality_rules, judge_quality
 from quarry.llm.queries import (
@@ -34,13 +34,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is one of those that the corpus declares; without declared ones, all."""
+    """Documents whose language is one of those that the corpus declares; without declared ones, all.
+
+    The nearest language alone says little, as every text has one: a document must also come
+    about as near to it as the documents that declare it.
+    """
     profiles = language_profiles(docs)
     if not profiles:
         return docs
     name = free_name(docs, "language")
-    found = docs.withColumn(name, identify_language(F.col("text"), profiles))
-    return found.where(F.col(name)["lang"] != UNKNOWN).drop(name)
+    language = identify_language(F.col("text"), profiles)
+    # The texts are scored twice, as storing them with their scores would take as much room as the corpus.
+    lowest = lowest_scores(docs.select("lang", language["score"].alias("score")))
+    bounds = F.create_map(*[F.lit(x) for bound in lowest.items() for x in bound])
+    score = F.col(name)["score"]
+    return docs.withColumn(name, language).where((score > 0) & (score >= bounds[F.col(name)["lang"]])).drop(name)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ SPACE = ord(" ")
 #: N-grams in a language's profile, and at most in a document's.
 PROFILE = 400
 UNKNOWN = "und"
+#: A text in one of the languages scores at least this share of what its language's documents typically do.
+TYPICAL_SHARE = 0.5
 LETTERS_AT_ONCE = 1 << 18
 
 
@@ -111,3 +113,15 @@ def identify_language(text: Column, profiles: dict[str, list[int]]) -> Column:
         return pd.DataFrame([nearest(x) for x in texts], columns=["lang", "score"])
 
     return identified(text)
+
+
+def lowest_scores(scored: DataFrame) -> dict[str, float]:
+    """The score that a text needs to count as written in a language, for every declared language.
+
+    ``scored`` has lang (as declared) and score. A bound is ``TYPICAL_SHARE`` of the median
+    over all documents that declare the language, so a minority of wrong declarations hardly
+    moves it, and no fixed share of the documents lies below. Scores are rounded to
+    thousandths, which keeps the table behind a median short however many documents there are.
+    """
+    counted = scored.select(F.col("lang").cast("string").alias("lang"), F.round("score", 3).alias("score")).dropna().where("score > 0")
+    return {row["lang"]: TYPICAL_SHARE * row["typical"] for row in counted.groupBy("lang").agg(F.median("score").alias("typical")).collect()}
