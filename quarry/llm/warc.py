@@ -8,6 +8,7 @@ before become revisit records, which name the earlier record and carry no payloa
 from __future__ import annotations
 
 import hashlib
+import logging
 import struct
 import uuid
 from collections.abc import Iterator
@@ -15,17 +16,19 @@ from datetime import datetime, timezone
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.files import store_of
 from quarry.llm.staging import ready_workers, staged
 
+log = logging.getLogger(__name__)
+
 #: Magic number of the skippable frame that holds a dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 112_640
-#: Records that the dictionary is trained on at most, and bytes taken of each.
-DICTIONARY_RECORDS, DICTIONARY_RECORD_BYTES = 2000, 16_384
+#: Payloads that the dictionary is trained on at most, and the pieces and characters taken of each longer one.
+DICTIONARY_RECORDS, DICTIONARY_PIECES, DICTIONARY_PIECE = 2000, 8, 2048
 #: Shorter payloads are always archived in full.
 REVISIT_BYTES = 100
 READ_BYTES = 1 << 20
@@ -54,14 +57,29 @@ def record(key: int | None, url: str | None, payload: bytes, digest: str, refers
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def pieces_of(html: Column, number: Column) -> Column:
+    """A short text as it is; of a long one its beginning and pieces from all parts of the rest.
+
+    ``number`` moves the pieces within their parts, so that different texts give different places.
+    """
+    part = F.floor((F.length(html) - DICTIONARY_PIECE) / (DICTIONARY_PIECES - 1))
+    moved = DICTIONARY_PIECE + 1 + F.pmod(number, part - DICTIONARY_PIECE + 1)
+    rest = [html.substr((moved + i * part).cast("int"), F.lit(DICTIONARY_PIECE)) for i in range(DICTIONARY_PIECES - 1)]
+    long = F.length(html) > DICTIONARY_PIECES * DICTIONARY_PIECE
+    return F.when(long, F.concat(html.substr(1, DICTIONARY_PIECE), *rest)).otherwise(html)
+
+
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary for ``pages`` (url, html), from a bounded sample of their records; empty if there are too few."""
-    chosen = pages.where(F.length("html") > 0).orderBy(F.xxhash64("html"), "url").limit(DICTIONARY_RECORDS)
-    rows = chosen.select("url", F.substring("html", 1, DICTIONARY_RECORD_BYTES).alias("html")).collect()
+    """A dictionary for ``pages`` (url, html), from a bounded sample of their distinct payloads; empty if there are too few."""
+    filled = pages.where(F.length("html") > 0).select("url", "html", F.xxhash64("html").alias("number"))
+    chosen = filled.select("number").distinct().orderBy("number").limit(DICTIONARY_RECORDS)
+    sample = filled.join(F.broadcast(chosen), "number").select("number", F.struct("url", pieces_of(F.col("html"), F.col("number")).alias("html")).alias("page"))
+    rows = sample.groupBy("number").agg(F.min("page").alias("page")).orderBy("number").select("page.*").collect()
     records = [record(i, row["url"], row["html"].encode(errors="replace"), "0" * 64, None, "") for i, row in enumerate(rows)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes() if records else b""
-    except zstandard.ZstdError:  # too little text to train on
+    except zstandard.ZstdError as error:  # too little text to train on
+        log.warning("no dictionary could be trained on %d payloads, so archives are compressed without one: %s", len(records), error)
         return b""
 
 

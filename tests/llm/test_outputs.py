@@ -86,6 +86,19 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_archives(warc.write_archives(table.where("false"), scratch)).count() == 0
 
 
+def test_dictionary_learns_from_all_parts_of_distinct_pages(spark, caplog):
+    random = np.random.default_rng(5)
+    footer = " ".join(f"footer{x}" for x in random.integers(0, 10_000, 120))
+    pages = [(f"u{i}", " ".join(map(str, random.integers(0, 1 << 40, 1500))) + footer) for i in range(200)]
+    made = spark.createDataFrame(pages, "url string, html string")
+    first = made.orderBy(F.xxhash64("html")).first()["html"]
+    copies = spark.range(2500).select(F.concat(F.lit("copy"), "id").alias("url"), F.lit(first).alias("html"))
+    assert footer[300:400].encode() in warc.train_dictionary(made.union(copies))
+    assert not caplog.records
+    assert warc.train_dictionary(made.limit(1)) == b""
+    assert "no dictionary" in caplog.text
+
+
 def test_shards_are_balanced_runs(spark, odd, empty):
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
     table = sharding.balanced_shards(odd, size, [F.col("doc_id")], 3).toPandas()
