@@ -1,8 +1,8 @@
 """Token sequences of a fixed capacity, packed from whole documents by best fit.
 
 Every partition packs its own documents, longest first, each into the fullest sequence
-that still has room. Nearly full sequences are finished. The others are items of the next
-round, in which those of many partitions meet, until one group has seen all that is left.
+that still has room. Nearly full sequences are finished. The others are merged in groups,
+and a last group then merges what the groups left and could still fit together.
 """
 
 from __future__ import annotations
@@ -112,6 +112,9 @@ def merge_underfull(sequences: DataFrame, capacity: int) -> DataFrame:
     """Pack underfull sequences together, as (local_id, sequence_id, shift) of each one that had room.
 
     ``sequences`` has local_id and used. A sequence of the result is named after one of its parts.
+    No two underfull ones of the result fit together. Two sequences only do if one of them is at
+    most half full, and a merged group has at most one such sequence left. So the last group
+    needs these few and, as places for them, as many others with the most room.
     """
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,20 +128,22 @@ def merge_underfull(sequences: DataFrame, capacity: int) -> DataFrame:
         sequences.where(F.col("used") < room).select("local_id", F.col("local_id").alias("sequence_id"), F.lit(0).cast("long").alias("shift"), "used"),
         "underfull",
     )
-    while True:
+    for last in (False, True):
         open_ones = staged(moved.groupBy(F.col("sequence_id").alias("root")).agg(F.sum("used").alias("used")).where(F.col("used") < room), "underfull")
+        if last:
+            half_full = open_ones.where(F.col("used") * 2 <= capacity).count()
+            open_ones = open_ones.orderBy("used", "root").limit(2 * half_full)
         count = open_ones.count()
-        groups = -(-count // MERGED_ROWS)
+        groups = 1 if last else -(-count // MERGED_ROWS)
         if count < 2:
             break
         joined = staged(open_ones.repartition(groups, "root").mapInPandas(merged, "root long, into long, by long"), "underfull")
-        changed = joined.where("root <> into or by <> 0").count()
         moved = staged(
             moved.join(broadcast_if_small(joined), F.col("sequence_id") == F.col("root"), "left").select(
                 "local_id", F.coalesce("into", "sequence_id").alias("sequence_id"), (F.col("shift") + F.coalesce("by", F.lit(0))).alias("shift"), "used"
             ),
             "underfull",
         )
-        if groups == 1 or not changed:
+        if groups == 1:
             break
     return moved.drop("used")

@@ -68,6 +68,16 @@ def test_underfull_sequences_merge_over_rounds(spark, monkeypatch):
     assert len(table) == 300 and table["sequence_id"].nunique() <= 1.1 * lengths.sum() / 100
 
 
+def test_underfull_sequences_of_different_groups_meet(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MERGED_ROWS", 10)
+    lengths = np.array([80] * 400 + [30] * 12 + [15] * 3)
+    rows = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "local_id long, used long")
+    table = packing.merge_underfull(rows, 100).toPandas().rename(columns={"shift": "offset"})
+    table["length"] = lengths[table["local_id"]]
+    check_packed(table, 100)
+    assert len(table) == len(lengths) and table["sequence_id"].nunique() == 404
+
+
 def test_best_fit_prefers_the_tightest_room():
     sequences, offsets = packing.best_fit(np.array([7, 6, 3, 4, 10]), 10)
     assert sequences[2] == sequences[0] and sequences[3] == sequences[1] and sorted(offsets) == [0, 0, 0, 6, 7]
