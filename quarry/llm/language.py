@@ -38,7 +38,7 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     An n-gram is a number, 21 bits for each character. There are none without a letter.
     """
     words = GAPS.sub(" ", (text or "").lower()).strip()
-    if not words:
+    if not any(map(str.isalpha, words)):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     letters = np.frombuffer(f" {words} ".encode("utf-32-le", errors="replace"), "<u4").astype(np.int64)
     grams, times = [], []
@@ -91,6 +91,7 @@ def identify_language(text: Column, profiles: dict[str, list[int]]) -> Column:
     where it has none of them. A text that is null or has no letter, or any text when
     there are no profiles, is ``und`` with score 0. Equally near profiles: the first by name.
     """
+    ready_workers()
     langs = sorted(profiles)
     known = np.array(sorted({gram for grams in profiles.values() for gram in grams}), np.int64)
     places = np.full((len(known) + 1, len(langs)), -1)  # the last row is for unknown n-grams

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.labelled import labelled_sample
-from quarry.llm.staging import free_name, ready_workers
+from quarry.llm.staging import free_name, ready_workers, staged
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long, n_marks long"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -171,15 +171,17 @@ def base_failed(statistics: Column) -> Column:
 def fit_quality_rules(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[Rule]:
     """Learn from up to ``SAMPLE_ROWS`` documents labelled with quality 0 or 1.
 
+    The labelled documents are stored first, so that only their statistics are computed.
     Documents that fail the base rules teach nothing. Without labels the list is empty.
     """
     ready_workers(documents.sparkSession)
-    sample = labelled_sample(documents, labels, "quality", SAMPLE_ROWS, id_col, text_col)
+    sample = staged(labelled_sample(documents, labels, "quality", SAMPLE_ROWS, id_col, text_col), "labelled")
     statistics = F.col("statistics")
     table = sample.select(text_statistics(F.col("text")).alias("statistics"), (F.col("label") == 0).alias("poor"))
     features = [value(statistics).alias(name) for name, value in FEATURES.items()]
-    rows = table.where(~base_failed(statistics)).select(*features, "poor")
-    return learn_rules(rows.orderBy(F.xxhash64(*FEATURES), *FEATURES, "poor").toPandas())
+    rows = table.select(*features, "poor", base_failed(statistics).alias("failed")).limit(SAMPLE_ROWS)  # ids may repeat
+    rows = rows.withColumn("place", F.xxhash64(*FEATURES)).toPandas()
+    return learn_rules(rows[~rows["failed"]].sort_values(["place", *FEATURES, "poor"], ignore_index=True))
 
 
 def judge_quality(documents: DataFrame, rules: list[Rule], text_col: str = "text") -> tuple[DataFrame, str]:

@@ -14,6 +14,7 @@ from quarry.llm.quality_rules import fit_quality_rules, judge_quality
 from quarry.llm.resampling import importance_sample
 from quarry.llm.sharding import balanced_shards
 from quarry.llm.simhash import near_duplicates
+from quarry.llm.token_counts import token_count
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.url_filter import judge_urls
 from quarry.llm.warc import read_archives, write_archives
@@ -114,3 +115,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return balanced_shards(rows, F.col("size"), [F.col("doc_id")], SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    tokens = token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = read_table(spark, root, "documents").select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.positions import running_sums
+from quarry.llm.staging import free_name
 
 
 def balanced_shards(rows: DataFrame, size: Column, order: list[Column], shards: int) -> DataFrame:
@@ -20,13 +21,17 @@ def balanced_shards(rows: DataFrame, size: Column, order: list[Column], shards:
     is kept, but for one named like an added column, which is replaced.
     """
     rows = rows.drop("shard", "slot")
-    placed = running_sums(rows, order, {"shard_bytes": size, "shard_rows": F.lit(1)}, "shards")
-    middle = F.col("before_shard_bytes") * 2 + size.cast("long")
-    shard = F.call_function("div", middle * shards, F.col("total_shard_bytes") * 2).cast("int")
+    volume, count = "bytes", "rows"
+    while any(name.lower().endswith((f"_{volume}", f"_{count}")) for name in rows.columns):  # running sums end so
+        volume, count = f"{volume}_", f"{count}_"
+    placed = running_sums(rows, order, {volume: size, count: F.lit(1)}, "shards")
+    middle = F.col(f"before_{volume}") * 2 + size.cast("long")
+    shard = F.call_function("div", middle * shards, F.col(f"total_{volume}") * 2).cast("int")
     placed = placed.withColumn("shard", F.least(shard, F.lit(shards - 1)))
-    first = placed.groupBy("shard").agg(F.min("before_shard_rows").alias("first_shard_row"))
+    first_row = free_name(placed, "first_row")
+    first = placed.groupBy("shard").agg(F.min(f"before_{count}").alias(first_row))
     return (
         placed.join(F.broadcast(first), "shard")  # one row per shard
-        .withColumn("slot", F.col("before_shard_rows") - F.col("first_shard_row"))
+        .withColumn("slot", F.col(f"before_{count}") - F.col(first_row))
         .select(*(F.col(f"`{name}`") for name in rows.columns), "shard", "slot")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from itertools import zip_longest
 
 #: Unicode white space, as the tokenizers' own patterns see it.
 SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -20,8 +21,8 @@ class TextEncoder(dict):
 
     A piece is a word, or what follows it, with the white space before it. Tokenizers that split
     texts into words never join characters across the end of a word, so the ids are those of
-    the whole text; the same few words make up most of a corpus and are encoded once. Strings of special
-    tokens in a text are ordinary text.
+    the whole text; the same few words make up most of a corpus and are encoded once. As in the library,
+    the string of a special token in a text becomes that token.
     """
 
     def __init__(self, path: str):
@@ -30,6 +31,8 @@ class TextEncoder(dict):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        self.special = {token.content: array("I", [i]).tobytes() for i, token in tokenizer.get_added_tokens_decoder().items()}
+        self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))))
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("Aa") == "aa"
         letters = filter(re.compile(f"[{LETTERS}]").match, map(chr, range(256)))
         self.spelling = {ord(letter): "".join(self._parts(letter)) for letter in letters}
@@ -51,6 +54,13 @@ class TextEncoder(dict):
     def ids(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 32-bit integers; none for null."""
         text = text or ""
+        if any(map(text.__contains__, self.special)):
+            found = [self.special[x] for x in self.specials.findall(text)]
+            between = map(self._plain_ids, self.specials.split(text))
+            return b"".join(x for pair in zip_longest(between, found, fillvalue=b"") for x in pair)
+        return self._plain_ids(text)
+
+    def _plain_ids(self, text: str) -> bytes:
         if self.lowers:  # A-Z at once, so that a word is encoded once for all its spellings
             text = text.encode(errors="replace").lower().decode()
         return b"".join(map(self.__getitem__, PIECES.findall(text)))

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import staged
+from quarry.llm.staging import free_name, staged
 
 #: Characters before the last one that the longest context holds.
 ORDER = 3
@@ -148,8 +148,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url") ->
     judged = urls.join(scores, "url_id")
     cut = best_cut(judged.where("accepted is not null"))
     allowed = F.coalesce(F.col("accepted"), F.col("score") >= cut)
+    judged_url = free_name(pages, "judged_url")
     judged = judged.select(
-        F.col("url").alias("judged_url"), "host", "path", "rule", "score",
+        F.col("url").alias(judged_url), "host", "path", "rule", "score",
         F.when(allowed, "allow").otherwise("block").alias("verdict"),
     )
-    return pages.join(judged, text == F.col("judged_url")).drop("judged_url")
+    return pages.join(judged, text == F.col(judged_url)).drop(judged_url)

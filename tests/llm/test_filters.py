@@ -72,6 +72,7 @@ def test_url_rules_and_models(spark):
     assert [found[len(found) - 2]["verdict"], found[len(found) - 1]["verdict"]] == ["allow", "block"]
     assert url_filter.judge_urls(pages.where("false"), RULES).count() == 0
     assert url_filter.judge_urls(pages.where("url is null"), RULES).count() == 2
+    assert set(url_filter.judge_urls(pages.selectExpr("*", "7 as judged_url"), RULES).select("judged_url").toPandas()["judged_url"]) == {7}
 
 
 def test_importance_sample(spark, odd, empty):

@@ -6,13 +6,12 @@ from tokenizers import Tokenizer
 
 from quarry.llm import packing, sharding, token_files, tokens, warc
 
-TEXTS = ["It's  a test.\nDon't\u00a0stop!! 12,5 e\u0301te\u0301 \u4f60\u597d", "a.-b ..!x ?\u00bf 'tis", " lead\t\ttrail  ", "<|endoftext|>x", "\x1c!!\x1c!!", "Abc,Def;ghi*** ###"]
+TEXTS = ["It's  a test.\nDon't\u00a0stop!! 12,5 e\u0301te\u0301 \u4f60\u597d", "a.-b ..!x ?\u00bf 'tis", " lead\t\ttrail  ", "<|endoftext|>x <|endoftext|> <|startoftext|><|ENDOFTEXT|>", "\x1c!!\x1c!!", "Abc,Def;ghi*** ###"]
 
 
 def test_pieces_give_the_ids_of_the_whole_text(tokenizer):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         whole, pieces = Tokenizer.from_file(tokenizer(name)), tokens.TextEncoder(tokenizer(name))
-        whole.encode_special_tokens = True
         for text in TEXTS:
             assert np.frombuffer(pieces.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
         assert pieces.ids(None) == b""
@@ -120,3 +119,6 @@ def test_shards_are_balanced_runs(spark, odd, empty):
     assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in table.groupby("shard"))
     assert table.sort_values(["shard", "slot"])["key"].is_monotonic_increasing
     assert sharding.balanced_shards(empty, size, [F.col("doc_id")], 3).count() == 0
+    clashing = rows.selectExpr("*", *(f"'x' as {name}" for name in ("own_bytes", "before_rows", "first_row", "TIE", "own_shard_bytes")))
+    again = sharding.balanced_shards(clashing, F.col("size"), [F.col("key")], 8).toPandas()
+    assert (again["own_bytes"] == "x").all() and (again.groupby("shard")["size"].sum() == sizes).all()
