@@ -21,6 +21,8 @@ from quarry.llm.tokens import TextEncoder, encoder
 
 #: Tokens that a partition packs at once.
 TOKENS_AT_ONCE = 3_000_000
+#: Encoded words that a task remembers if none are kept for the next.
+FEW_WORDS = 100_000
 #: A sequence with no more room than this share of its capacity is finished.
 SPARE = 0.002
 #: Underfull sequences that one task merges.
@@ -81,7 +83,7 @@ def pack_documents(
     def locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces: list[tuple] = []
         part = held = used = 0
-        texts = encoder(tokenizer) if keep_words else TextEncoder(tokenizer)
+        texts = encoder(tokenizer) if keep_words else TextEncoder(tokenizer, FEW_WORDS)
         for batch in batches:
             for key, text, part in zip(batch["id"], batch["text"], batch["part"], strict=True):
                 ids = texts.ids(text) + end

@@ -15,16 +15,17 @@ BATCH_LIMIT, SPARK_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "6710
 
 
 def ready_workers(spark: SparkSession | None = None) -> None:
-    """Make this package known to Python workers, and send them few megabytes of texts at once.
+    """Make this package known to Python workers, and send them about a megabyte of texts at once.
 
     Without a session, the active one is meant.
-    A batch is held several times over, in Spark and in Python, by every running task. A
-    session that has a batch limit of its own keeps it.
+    A batch is held several times over, in Spark and in Python, by every running task,
+    and Spark's sending threads keep buffers of its size. A session that has a batch limit of
+    its own keeps it.
     """
     spark = spark or SparkSession.active()
     ship_package(spark)
     if spark.conf.get(BATCH_LIMIT) == SPARK_DEFAULT:
-        spark.conf.set(BATCH_LIMIT, "4m")
+        spark.conf.set(BATCH_LIMIT, "1m")
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:

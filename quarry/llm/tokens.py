@@ -25,10 +25,11 @@ class TextEncoder(dict):
     the string of a special token in a text becomes that token.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.remembered = remembered
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.special = {token.content: array("I", [i]).tobytes() for i, token in tokenizer.get_added_tokens_decoder().items()}
@@ -47,7 +48,7 @@ class TextEncoder(dict):
         # a word is never split, and is spelled letter by letter
         parts = [piece.translate(self.spelling)] if WORD.fullmatch(piece) else self._parts(piece)
         ids = array("I", [t.id for part in parts for t in self.model.tokenize(part)]).tobytes()
-        if len(self) < REMEMBERED:
+        if len(self) < self.remembered:
             self[piece] = ids
         return ids
 
