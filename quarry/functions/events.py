@@ -13,6 +13,10 @@ BUNDLE_PRICES = {"cheap": "0.99", "mid": "9.99", "expensive": "19.99"}
 
 MONEY = T.DecimalType(18, 2)
 
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Seconds after 1970 that a timestamp can hold.
+LATEST = 9_223_372_036_854
+
 
 def body_text(body: Column) -> Column:
     """Message body (binary) as UTF-8 text."""
@@ -24,24 +28,51 @@ def parse_event(text: Column, schema: T.StructType = EVENT) -> Column:
 
     Permissive: junk gives a struct of nulls, a mistyped field is null on its own,
     unknown fields are ignored. JSON integers in timestamp fields are epoch
-    seconds; ISO-8601 strings parse; fractional or quoted numbers, and integers too
-    large for a timestamp, give null. Single-quoted text and text that goes on after
-    the closing brace are junk.
+    seconds; ISO-8601 strings with a date parse; fractional or quoted numbers, and integers
+    too large for a timestamp, give null. Text that isn't one JSON object from end to end is junk;
+    of a repeated field, the last value counts. The text is parsed once, however many fields are read.
     """
-    times, texts = _fields_of(schema, T.TimestampType), _fields_of(schema, T.StringType)
-    # The parser would read a quoted number as a year and any number as text.
-    strict = F.regexp_replace(text, rf'("(?:{times})"\s*:\s*)(?:"[+-]?\d+"|-?\d{{14,}}(?=\s*[,}}]))', "$1null")
-    if texts:
-        strict = F.regexp_replace(strict, rf'("(?:{texts})"\s*:\s*)(?:-?\d[\d.eE+-]*|true|false)(?=\s*[,}}])', "$1null")
-    whole = F.when(text.isNull() | text.rlike(r"^\s*$|\}\s*$"), strict).otherwise("-")
-    return F.from_json(whole, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-
-
-def _fields_of(schema: T.StructType, kind: type[T.DataType]) -> str:
-    """Names of the fields of a type, nested ones included, as alternatives of a pattern."""
-    names = [f.name for f in schema if isinstance(f.dataType, kind)]
-    nested = [_fields_of(f.dataType, kind) for f in schema if isinstance(f.dataType, T.StructType)]
-    return "|".join(x for x in (*names, *nested) if x)
+    typed = F.transform(F.array(sent_events(text, schema)), lambda sent: F.struct(*typed_fields(sent, schema)))
+    return F.when(F.trim(text) != "", F.get(typed, 0))
+
+
+def sent_events(text: Column, schema: T.StructType = EVENT) -> Column:
+    """The text as an array of one event whose fields keep the JSON type that was sent; else junk."""
+    # In an array, whatever follows the object breaks the syntax instead of being skipped.
+    whole = F.when(text.rlike(r"\}\s*$"), F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(whole, T.ArrayType(_untyped(schema)), JSON_OPTIONS)
+
+
+def typed_fields(sent: Column, schema: T.StructType = EVENT) -> list[Column]:
+    """The event's fields from ``sent_events``; null where the JSON type isn't the column's."""
+    return _typed(F.when(F.size(sent) == 1, F.get(sent, 0)), schema)
+
+
+def _untyped(schema: T.StructType) -> T.StructType:
+    """The same fields, each as a variant, which keeps the JSON type that was sent."""
+    return T.StructType([
+        T.StructField(f.name, _untyped(f.dataType) if isinstance(f.dataType, T.StructType) else T.VariantType()) for f in schema
+    ])
+
+
+def _typed(sent: Column, schema: T.StructType) -> list[Column]:
+    fields = []
+    for field in schema:
+        value, kind = sent.getField(field.name), F.schema_of_variant(sent.getField(field.name))
+        if isinstance(field.dataType, T.StructType):
+            value = F.when(value.isNotNull(), F.struct(*_typed(value, field.dataType)))
+        elif isinstance(field.dataType, T.StringType):
+            value = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        elif isinstance(field.dataType, T.TimestampType):
+            seconds, written = F.try_variant_get(value, "$", "bigint"), F.try_variant_get(value, "$", "string")
+            value = F.when(kind == "BIGINT", F.when(F.abs(seconds) <= LATEST, F.timestamp_seconds(seconds))).when(
+                (kind == "STRING") & written.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), written.try_cast("timestamp")
+            )
+        else:
+            numeric = kind == "BIGINT" if isinstance(field.dataType, T.IntegralType) else kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+            value = F.when(numeric, F.try_variant_get(value, "$", field.dataType.simpleString()))
+        fields.append(value.alias(field.name))
+    return fields
 
 
 def event_date(ts: Column) -> Column:

@@ -58,13 +58,15 @@ def keyed_split(df: DataFrame, key: str = "instant", train_percent: int = 70) ->
 def random_split(df: DataFrame, train_weight: float = 0.7, seed: int = 17) -> DataFrame:
     """Label each row ``train`` or ``test`` at random, so the sides are disjoint and complete.
 
-    The draw is a seeded hash of the row itself: it is the same in every run and on any
-    partitioning, and copies of a row are on one side. The row with the largest draw
-    always tests and the one with the smallest always trains, so two or more distinct
-    rows never leave a side empty.
+    The draw is a seeded hash of the row and of its number among equal rows: it is the same in
+    every run and on any partitioning, and copies of a row are drawn apart. The row with the
+    largest draw always tests and the one with the smallest always trains, so two or more
+    rows never leave a side empty. Equal rows are counted before they are shuffled.
     """
-    values = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
-    drawn = df.withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(1 << 52)) / F.lit(float(1 << 52)))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in numbered.columns]
+    drawn = numbered.withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(1 << 52)) / F.lit(float(1 << 52))).drop("_copy")
     lo, hi = drawn.agg(F.min("_draw"), F.max("_draw")).first()
     if lo is None:
         return drawn.withColumn("split", F.lit("train")).drop("_draw")
@@ -110,6 +112,28 @@ def category_codes(df: DataFrame, features: list[str], max_categories: int = 4)
     return kept.select("feature", "value", ordered.cast("int").alias("code"))
 
 
+def column_profile(raw: DataFrame, dropped: tuple[str, ...] = DROPPED) -> DataFrame:
+    """Type, gaps, unreadable numbers, distinct texts and range of every text column.
+
+    Cells are first counted per column and text, which is the only large shuffle and makes the
+    distinct counts exact; the number rule then reads each distinct text once.
+    """
+    spark = raw.sparkSession
+    columns = [(i, f.name, f.dataType.simpleString(), None if f.name in dropped else "double") for i, f in enumerate(raw.schema, 1)]
+    every = spark.createDataFrame(columns, "position int, column_name string, raw_type string, prepared_type string")
+    cells = F.array(*(F.struct(F.lit(i).alias("position"), F.col(name).cast("string").alias("text")) for i, name, *_ in columns))
+    texts = raw.select(F.inline(cells)).groupBy("position", "text").agg(F.count(F.lit(1)).alias("cells"))
+    texts = texts.withColumn("number", number(F.col("text")))
+    unreadable = F.col("text").isNotNull() & F.col("number").isNull()
+    profile = texts.groupBy("position").agg(
+        F.sum(F.when(F.col("text").isNull(), F.col("cells")).otherwise(0)).alias("null_cells"),
+        F.sum(F.when(unreadable, F.col("cells")).otherwise(0)).alias("not_numbers"),
+        F.count("text").alias("distinct_values"), F.min("number").alias("min_value"), F.max("number").alias("max_value"),
+    )
+    joined = every.join(F.broadcast(profile), "position", "left")  # one row per column
+    return joined.fillna(0, ["null_cells", "not_numbers", "distinct_values"])
+
+
 def hourly_profile(df: DataFrame, value: str = LABEL, hour: str = "hr") -> DataFrame:
     """Rows, total and mean of ``value`` for each hour of day."""
     rows = df.filter(F.col(hour).isNotNull() & F.col(value).isNotNull())

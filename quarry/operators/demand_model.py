@@ -108,3 +108,27 @@ def score(model: PipelineModel, df: DataFrame, features: list[str]) -> DataFrame
     scored = model.transform(df)
     known = _known_categories(model, features)
     return scored.withColumn("prediction", F.when(known, F.col("prediction")))
+
+
+def fit_settings(train: DataFrame, features: list[str], depth: int, rounds: int, label: str = LABEL) -> PipelineModel:
+    """One boosted-tree model with given settings. Values unseen in training are scored like any other."""
+    return Pipeline(stages=[assemble_features(features), index_features(), gbt(label, maxDepth=depth, maxIter=rounds)]).fit(train)
+
+
+def settings_before(rows: DataFrame, features: list[str], start: str, depths=DEPTHS, iterations=ITERATIONS, label: str = LABEL) -> tuple[int, int]:
+    """Depth and rounds that predict the three months before ``start`` best from the rows before those.
+
+    ``rows`` has the column date. One fit per depth serves all numbers of rounds, as a shorter
+    fit is the beginning of a longer one. Without rows to compare on, the largest settings are taken.
+    """
+    since = F.add_months(F.lit(start).cast("date"), -3)
+    past, recent = rows.where(F.col("date") < since), rows.where((F.col("date") >= since) & (F.col("date") < F.lit(start).cast("date")))
+    if past.isEmpty() or recent.isEmpty():
+        return max(depths), max(iterations)
+    errors = {}
+    for depth in depths:
+        model = fit_settings(past, features, depth, max(iterations), label)
+        ready = PipelineModel(model.stages[:-1]).transform(recent)
+        after = model.stages[-1].evaluateEachIteration(ready, "squared")
+        errors |= {(depth, rounds): after[rounds - 1] for rounds in iterations}
+    return min(errors, key=errors.get)

@@ -7,7 +7,7 @@ event-time window under a watermark (``event_counts`` and ``bookings``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +17,11 @@ from quarry.functions.events import (
     encode_event,
     event_date,
     money,
-    parse_event,
+    sent_events,
+    typed_fields,
     window_end,
 )
-from quarry.schemas import EVENT, EVENT_TIME_ONLY, OUTCOME_FIELDS, PURCHASE_FIELDS
+from quarry.schemas import EVENT, EVENT_TIME_ONLY, INSTALL_FIELDS, OUTCOME_FIELDS, PURCHASE_FIELDS, SCORE_FIELDS
 
 WINDOW = "5 minutes"
 DELAY = "10 minutes"
@@ -30,10 +31,11 @@ PURCHASE = "purchaseEvent"
 def decode_events(messages: DataFrame, schema: T.StructType = EVENT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each message body into the event's top-level fields.
 
-    ``keep`` names envelope columns to carry along beside the event fields.
+    ``keep`` names envelope columns to carry along beside the event fields. The parsed text is
+    generated, not projected, so that later filters on a field don't parse it again.
     """
-    event = parse_event(body_text(F.col("body")), schema).alias("event")
-    return messages.select(*keep, event).select(*keep, "event.*")
+    sent = messages.select(*keep, F.explode(F.array(sent_events(body_text(F.col("body")), schema))).alias("sent"))
+    return sent.select(*keep, *typed_fields(F.col("sent"), schema))
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -119,17 +121,67 @@ def bookings(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, decode
     return _flat_window(sums, F.col("bookings").cast("double").alias("bookings"))
 
 
+def _kpi_measures() -> tuple[Column, Column]:
+    bought = F.when(F.col("eventName") == F.lit(PURCHASE), money(F.col("eventParams.amount")))
+    return F.count(F.lit(1)).alias("event_count"), F.sum(bought).alias("bookings")
+
+
 def live_kpi(messages: DataFrame, size: str = WINDOW) -> DataFrame:
     """Counts and bookings together for every window, open or closed."""
     events = with_event_time(decode_events(messages, PURCHASE_FIELDS))
-    is_purchase = F.col("eventName") == F.lit(PURCHASE)
-    kpi = events.groupBy(F.window("eventTime", size)).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.sum(F.when(is_purchase, money(F.col("eventParams.amount")))).alias("bookings"),
-    )
+    kpi = events.groupBy(F.window("eventTime", size)).agg(*_kpi_measures())
     return _flat_window(kpi, "event_count", F.col("bookings").cast("double").alias("bookings"))
 
 
+def kpi_changes(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, max_ahead_seconds: int = 86400) -> DataFrame:
+    """Counts and bookings per window under a watermark, for streams in update mode.
+
+    A window appears whenever it changes. Once the watermark has passed its end its state is
+    released and later events of it are dropped. Times further than ``max_ahead_seconds`` past their enqueue time
+    are ignored, so that a wrong clock closes no window. ``latest_event`` is the newest event time counted.
+    """
+    events = within_reach(with_event_time(decode_events(messages, PURCHASE_FIELDS, keep=("enqueuedTime",))), max_ahead_seconds)
+    kpi = bound_lateness(events, delay).groupBy(F.window("eventTime", size)).agg(
+        *_kpi_measures(), F.max("eventTime").alias("latest_event")
+    )
+    return _flat_window(kpi, "event_count", F.col("bookings").cast("double").alias("bookings"), "latest_event")
+
+
+def kpi_view(changes: DataFrame, version: str, delay: str = DELAY) -> DataFrame:
+    """The newest ``version`` of every changed window; ``closed`` ones get no more events."""
+    newest = changes.groupBy("window_start", "window_end").agg(
+        F.max_by(F.struct("event_count", "bookings"), version).alias("kpi"), F.max("latest_event").alias("latest_event")
+    )
+    latest = newest.agg(F.max("latest_event").alias("latest")).select((F.col("latest") - F.expr(f"INTERVAL {delay}")).alias("final_until"))
+    return newest.join(F.broadcast(latest)).select(  # one row
+        "window_start", "window_end", "kpi.*", (F.col("window_end") <= F.col("final_until")).alias("closed")
+    )
+
+
+def unique_messages(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each message once, however often the broker delivered it; only ``columns`` are shuffled."""
+    return messages.select("partition", "sequenceNumber", *columns).dropDuplicates(["partition", "sequenceNumber"])
+
+
+def restated_kpi(messages: DataFrame, published: DataFrame, size: str = WINDOW, max_ahead_seconds: int = 86400) -> DataFrame:
+    """KPIs of the full message log beside the published ones.
+
+    Redelivered messages count once and none is too late. Every published window appears;
+    ``changed`` tells whether its figures differ.
+    """
+    decoded = decode_events(messages, PURCHASE_FIELDS, keep=("partition", "sequenceNumber", "enqueuedTime"))
+    events = unique_messages(within_reach(with_event_time(decoded), max_ahead_seconds), "eventName", "eventTime", "eventParams")
+    kpi = _flat_window(
+        events.groupBy(F.window("eventTime", size)).agg(*_kpi_measures()), "event_count", F.col("bookings").cast("double").alias("bookings")
+    )
+    before = published.select(
+        "window_start", "window_end", F.col("event_count").alias("published_count"), F.col("bookings").alias("published_bookings")
+    )
+    both = kpi.join(before, ["window_start", "window_end"], "full").withColumn("event_count", F.coalesce("event_count", F.lit(0)))
+    same = F.col("event_count").eqNullSafe(F.col("published_count")) & F.col("bookings").eqNullSafe(F.col("published_bookings"))
+    return both.withColumn("changed", ~same)
+
+
 def closed_windows(kpi: DataFrame, event_times: DataFrame, delay_seconds: int = 600) -> DataFrame:
     """Batch equivalent of append mode: windows whose end is at or before max(time) - delay.
 
@@ -166,7 +218,8 @@ def parse_outcome(body: Column, event: Column) -> Column:
 def parse_audit(messages: DataFrame) -> DataFrame:
     """Messages counted by parse outcome; all five outcomes appear, zero or not."""
     body = F.col("body")
-    outcomes = messages.select(parse_outcome(body, parse_event(body_text(body), OUTCOME_FIELDS)).alias("outcome"))
+    event = F.struct(*OUTCOME_FIELDS.names)
+    outcomes = decode_events(messages, OUTCOME_FIELDS, keep=("body",)).select(parse_outcome(body, event).alias("outcome"))
     counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
     every = messages.sparkSession.range(len(PARSE_OUTCOMES)).select(
         F.element_at(F.array(*[F.lit(o) for o in PARSE_OUTCOMES]), F.col("id").cast("int") + 1).alias("outcome")
@@ -238,21 +291,77 @@ def device_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def device_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def device_sessions(events: DataFrame, gap: str = "30 minutes", slice_seconds: int = 21_600) -> DataFrame:
     """Play sessions per device: events at most ``gap`` apart in event time form one session.
 
     A session runs from its first event to its last event plus the gap (a gap
-    of exactly ``gap`` keeps the session open). Session windows merge partially
-    on each task before the shuffle, so a device that sends a large share of
-    all events arrives as a few partial sessions.
+    of exactly ``gap`` keeps the session open). Sessions are built per device and
+    slice of time, so the events of a busy device are merged in many tasks; then
+    the few sessions of neighbouring slices are joined where one reaches into the next.
     """
     device = F.col("eventParams.device_id")
-    sessions = events.filter(device.isNotNull()).groupBy(
-        device.alias("device_id"), F.session_window("eventTime", gap).alias("session")
-    ).agg(F.count(F.lit(1)).alias("events"))
-    return sessions.select(
-        "device_id", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
-        "events",
+    part = F.floor(F.unix_seconds("eventTime") / slice_seconds)
+    pieces = events.filter(device.isNotNull()).groupBy(
+        device.alias("device_id"), part.alias("slice"), F.session_window("eventTime", gap).alias("session")
+    ).agg(F.count(F.lit(1)).alias("events")).select("device_id", "session.start", "session.end", "events")
+    in_order = Window.partitionBy("device_id").orderBy("start")
+    begins = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
+    numbered = pieces.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
+    return numbered.groupBy("device_id", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("events")
+    ).drop("session")
+
+
+#: Different scores of a game that are ranked together in one task, at most.
+SCORES_TOGETHER = 1000
+
+
+def leaderboard(messages: DataFrame) -> DataFrame:
+    """Every device's total score in each game, and its rank: 1 plus the devices with a higher score.
+
+    Devices are counted per score first. These counts are added up over ranges of scores and
+    then inside each range, so even a game that everyone plays isn't ranked in one task.
+    """
+    decoded = with_event_time(decode_events(messages, SCORE_FIELDS, keep=("partition", "sequenceNumber")))
+    scored = unique_messages(events_named(decoded, "scoreAdjustment"), "eventParams").select(
+        F.trim("eventParams.game_keyword").alias("game"), "eventParams.device_id", "eventParams.scoreAdjustment"
+    ).dropna()
+    totals = scored.groupBy("game", "device_id").agg(F.sum("scoreAdjustment").alias("score"))
+    span = F.floor(F.col("score") / SCORES_TOGETHER).alias("span")
+    counts = totals.groupBy("game", "score").agg(F.count(F.lit(1)).alias("devices")).select("*", span)
+    higher_spans = Window.partitionBy("game").orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.groupBy("game", "span").agg(F.sum("devices").alias("own")).select(
+        "game", "span", F.coalesce(F.sum("own").over(higher_spans), F.lit(0)).alias("above")
+    )
+    higher = Window.partitionBy("game", "span").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn("within", F.coalesce(F.sum("devices").over(higher), F.lit(0))).join(spans, ["game", "span"])
+    ranks = ranks.select("game", "score", (F.col("above") + F.col("within") + 1).alias("rank"))
+    return totals.join(ranks, ["game", "score"]).select("game", "device_id", "score", "rank")
+
+
+def install_cohorts(messages: DataFrame, max_ahead_seconds: int = 86400) -> DataFrame:
+    """Devices, payers and revenue by UTC date of install; one row without a date for devices that never installed.
+
+    Events are added up per device and date before anything is joined, so a device that sends a
+    large share of all events is a few rows. Redelivered messages count once.
+    """
+    decoded = decode_events(messages, INSTALL_FIELDS, keep=("partition", "sequenceNumber", "enqueuedTime"))
+    timed = within_reach(with_event_time(decoded), max_ahead_seconds).where("eventParams.device_id is not null")
+    events = unique_messages(timed, "eventName", "eventTime", "eventParams")
+    bought = F.col("eventName") == PURCHASE
+    days = events.groupBy(F.col("eventParams.device_id").alias("device_id"), event_date(F.col("eventTime")).alias("date")).agg(
+        F.max(F.col("eventName") == "installEvent").alias("installed"), F.max(bought).alias("paid"),
+        F.coalesce(F.sum(F.when(bought, money(F.col("eventParams.amount")))), F.lit(0)).alias("revenue"),
+    )
+    installs = days.groupBy("device_id").agg(F.min(F.when(F.col("installed"), F.col("date"))).alias("install_date"))
+    age = F.datediff("date", "install_date")
+    devices = days.join(installs, "device_id").groupBy("device_id", "install_date").agg(
+        F.max("paid").alias("paid"), F.sum("revenue").alias("total"), F.sum(F.when(age == 0, F.col("revenue")).when(age.isNotNull(), 0)).alias("first_day"),
+        F.sum(F.when(age.between(0, 6), F.col("revenue")).when(age.isNotNull(), 0)).alias("first_week"),
+    )
+    return devices.groupBy("install_date").agg(
+        F.count(F.lit(1)).alias("devices"), F.count_if("paid").alias("payers"),
+        *(F.sum(c).cast("double").alias(f"{c}_revenue") for c in ("first_day", "first_week", "total")),
     )
 
 
@@ -288,7 +397,6 @@ def late_events(
     quantile error shrinks with it.
     """
     from pyspark.ml.feature import QuantileDiscretizer
-    from pyspark.sql import Window
 
     events = decode_events(
         messages, EVENT_TIME_ONLY, keep=("partition", "sequenceNumber", "enqueuedTime")

@@ -9,6 +9,7 @@ and a softmax, instead of one ``transform`` per model.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -162,6 +163,37 @@ def train_predictions(model: LogisticRegressionModel, rows: DataFrame, tags: Dat
     )
 
 
+def held_out_predictions(rows: DataFrame, tags: DataFrame, folds: int = 3) -> DataFrame:
+    """Each picture's tag as predicted by a tagger that never saw the picture: path, tag, predicted_tag.
+
+    Files with equal pixels share a fold, whatever their tags. Where no other picture is
+    left to train on, the first tag is predicted.
+    """
+    fold = F.pmod(F.xxhash64("pixels"), F.lit(folds))
+    first = tags.where("tag_id = 1").select(F.col("tag").alias("predicted_tag"))
+    found = []
+    for number in range(folds):
+        others, own = rows.where(fold != number), rows.where(fold == number)
+        if others.isEmpty():
+            found.append(own.select("path", "tag").join(F.broadcast(first)))  # one row
+        else:
+            found.append(train_predictions(fit_tagger(others), own, tags).drop("probability"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def tag_report(confusion: DataFrame) -> DataFrame:
+    """Precision and recall per tag from file counts per true and predicted tag (tag, predicted_tag, files)."""
+    both = confusion.select(F.explode(F.array(
+        F.struct("tag", F.col("files").alias("images"), F.lit(0).cast("long").alias("predicted"), F.lit(0).cast("long").alias("correct")),
+        F.struct(F.col("predicted_tag").alias("tag"), F.lit(0).cast("long").alias("images"), F.col("files").alias("predicted"),
+                 F.when(F.col("tag") == F.col("predicted_tag"), F.col("files")).otherwise(0).alias("correct")),
+    )).alias("side")).select("side.*")
+    counts = both.groupBy("tag").agg(*(F.sum(c).alias(c) for c in ("images", "predicted", "correct")))
+    return counts.where("images > 0 or predicted > 0").select(
+        "*", F.try_divide("correct", "predicted").alias("precision"), F.try_divide("correct", "images").alias("recall")
+    )
+
+
 def resolve_projects(requests: DataFrame, projects: DataFrame) -> DataFrame:
     """Each request's project: exact name, earliest created, lowest id on ties; null when none."""
     first = projects.groupBy("project_name").agg(

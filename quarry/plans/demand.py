@@ -10,36 +10,37 @@ input, so one input is fitted once.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.demand import (
+    DROPPED,
     LABEL,
+    cast_all,
     category_codes,
+    column_profile,
     complete_rows,
     feature_columns,
     hourly_profile,
     keyed_split,
+    number,
     predicted_profile,
     prepare,
     random_split,
     rmse,
 )
-from quarry.operators.demand_model import fit_demand_model, grid_results, score
-from quarry.session import checkpoint_root, content_key, load_saved, read_table, work_dir
+from quarry.operators.demand_model import fit_demand_model, fit_settings, grid_results, score, settings_before
+from quarry.session import checkpoint_root, content_key, load_saved, path_exists, read_table, work_dir
 from quarry.sources.warehouse import create_database, warehouse_overwrite
 
-log = logging.getLogger(__name__)
-
 # Bumped whenever the fitted model changes, so saved models of older code are not reused.
 MODEL_VERSION = 1
 
 RENTALS = "hourly_rentals"
 SPLIT_SEED = 7
 WAREHOUSE_DB = "quarry_warehouse"
+QUARTERS = ("2024-01-01", "2024-04-01", "2024-07-01", "2024-10-01")
 
 
 def prepared_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -110,16 +111,76 @@ def _test_predictions(spark: SparkSession, root: str, retrain: bool = False) ->
 
 def demand_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Tune, fit, save, score held-out rows and publish them to the warehouse."""
-    predictions, _, split, _ = _test_predictions(spark, root, retrain=True)
-    counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    log.info("demand rows: %s", counts)
+    return _train_and_publish(spark, root)[0]
+
+
+def _train_and_publish(spark: SparkSession, root: str) -> tuple[DataFrame, PipelineModel, DataFrame]:
+    predictions, model, split, _ = _test_predictions(spark, root, retrain=True)
     work = work_dir(spark, "demand_publish")
     create_database(spark, WAREHOUSE_DB, f"{checkpoint_root(spark)}/{WAREHOUSE_DB}")
     published = warehouse_overwrite(
         predictions, f"{WAREHOUSE_DB}.Predictions", staging=f"{work}/predictions_staged"
     )
-    log.info("held-out rmse: %s", published.agg(rmse(published)).first()[0])
-    return published
+    return published, model, split
+
+
+def demand_run_report(spark: SparkSession, root: str, runs: str | None = None) -> DataFrame:
+    """Train and publish once, add the run's counts, settings and error to the table ``runs``, and return them.
+
+    Earlier runs stay in the table, by default the folder demand-runs beside the checkpoints.
+    """
+    read_rows = read_table(spark, root, RENTALS).count()
+    _, model, split = _train_and_publish(spark, root)
+    published = spark.table(f"{WAREHOUSE_DB}.Predictions")
+    sides = split.agg(*(F.count_if(F.col("split") == side) for side in ("train", "test"))).first()
+    size, error = published.agg(F.count(F.lit(1)), rmse(published)).first()
+    depth, rounds, _ = min(grid_results(model), key=lambda r: r[2])
+    run = (read_rows, read_rows - sum(sides), *sides, size, depth, rounds, error)
+    kinds = [f"{name} bigint" for name in ("read_rows", "incomplete_rows", "train_rows", "test_rows", "published_rows")]
+    record = spark.createDataFrame([run], ", ".join([*kinds, "max_depth int, max_iter int, rmse double"]))
+    record.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(runs or f"{checkpoint_root(spark)}/demand-runs")
+    return record
+
+
+def rental_table_profile(spark: SparkSession, root: str, shown: int = 5) -> DataFrame:
+    """Schema and content of the raw rental table, column by column; prints some rows, raw and prepared."""
+    raw = read_table(spark, root, RENTALS)
+    raw.show(shown)
+    prepare(raw).show(shown)
+    return column_profile(raw)
+
+
+def demand_backtest(spark: SparkSession, root: str, quarters: tuple[str, ...] = QUARTERS, **grid) -> DataFrame:
+    """Error of the demand model on each quarter when it is trained on everything before it.
+
+    The settings are chosen once, on the rows before the first quarter. Every test row's
+    prediction is written to the table backtest in a fresh work folder.
+    """
+    raw = read_table(spark, root, RENTALS)
+    day = F.when(F.col("dteday").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("dteday").try_cast("date"))
+    dated = cast_all(raw.drop(*DROPPED)).columns
+    rows = raw.select(*(number(F.col(c)).alias(c) for c in dated), day.alias("date")).where("date is not null")
+    features = feature_columns(rows.drop("date"))
+    rows = complete_rows(rows, [*features, LABEL]).persist()
+    out = f"{work_dir(spark, 'demand-backtest')}/backtest"
+    try:
+        settings = settings_before(rows, features, quarters[0], **grid)
+        for start in quarters:
+            first = F.lit(start).cast("date")
+            past, quarter = rows.where(F.col("date") < first), rows.where((F.col("date") >= first) & (F.col("date") < F.add_months(first, 3)))
+            size, mean = past.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
+            if size and not quarter.isEmpty():
+                scored = fit_settings(past, features, *settings).transform(quarter).select("date", *features, LABEL, "prediction")
+                added = scored.withColumns({"quarter_start": first, "train_rows": F.lit(size).cast("bigint"), "baseline": F.lit(mean)})
+                added.write.mode("append").parquet(out)
+    finally:
+        rows.unpersist()
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "quarter_start date, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double")
+    predictions = spark.read.parquet(out)
+    return predictions.groupBy("quarter_start", "train_rows").agg(
+        F.count(F.lit(1)).alias("test_rows"), rmse(predictions).alias("rmse"), rmse(predictions, prediction="baseline").alias("baseline_rmse")
+    )
 
 
 def demand_grid_search(spark: SparkSession, root: str) -> DataFrame:
@@ -203,3 +264,23 @@ SELECT feature, value,
          AS code
 FROM distinct_pairs JOIN small USING (feature)
 """
+
+_CELLS = [*("instant", "dteday"), *_COLUMNS[:-1], "casual", "registered", "cnt"]
+_KINDS = ", ".join(f"('{c}', {'NULL' if c in DROPPED else repr('double')})" for c in _CELLS)
+TABLE_PROFILE_SQL = f"""
+WITH kinds(column_name, prepared_type) AS (VALUES {_KINDS}),
+places AS (
+  SELECT CAST(row_number() OVER (ORDER BY column_index) AS INTEGER) AS position, column_name
+  FROM duckdb_columns() WHERE table_name = 'hourly_rentals'
+), cells AS (
+  SELECT column_name, text
+  FROM hourly_rentals UNPIVOT INCLUDE NULLS (text FOR column_name IN ({", ".join(_CELLS)}))
+),
+numbers AS (SELECT column_name, text AS cell, {_NUMBER.format(c="text").removesuffix(" AS text")} AS value FROM cells)
+SELECT position, column_name, 'string' AS raw_type, any_value(prepared_type) AS prepared_type,
+       CAST(count(*) FILTER (WHERE cell IS NULL) AS BIGINT) AS null_cells,
+       CAST(count(*) FILTER (WHERE cell IS NOT NULL AND value IS NULL) AS BIGINT) AS not_numbers,
+       CAST(count(DISTINCT cell) AS BIGINT) AS distinct_values, min(value) AS min_value, max(value) AS max_value
+FROM numbers JOIN places USING (column_name) JOIN kinds USING (column_name)
+GROUP BY position, column_name
+"""

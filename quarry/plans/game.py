@@ -20,7 +20,9 @@ from quarry.operators.events import (
     device_retention,
     device_sessions,
     decode_events,
+    install_cohorts,
     late_events,
+    leaderboard,
     parse_audit,
     republish,
     with_event_time,
@@ -140,6 +142,16 @@ def event_republish(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("body string, partitionKey string").json(out)
 
 
+def game_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's total score and rank in each game."""
+    return leaderboard(read_table(spark, root, MESSAGES))
+
+
+def install_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """What the installs of each day bring on their first day, in their first week and in total."""
+    return install_cohorts(read_table(spark, root, MESSAGES))
+
+
 def bookings_batch(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the bookings stream: the windows append mode emits after one batch."""
     events = with_event_time(decode_events(read_table(spark, root, MESSAGES), PURCHASE_FIELDS))
@@ -337,3 +349,44 @@ SELECT device_id, min(eventTime) AS session_start, max(eventTime) + INTERVAL 30
        CAST(count(*) AS BIGINT) AS events
 FROM numbered GROUP BY device_id, session_no
 """
+
+LEADERBOARD_SQL = EVENT_PARAMS_SQL.replace("SELECT eventName, eventTime,", "SELECT partition, sequenceNumber, eventName, eventTime,") + """
+, once AS (SELECT DISTINCT ON (partition, sequenceNumber) * FROM params),
+scores AS (
+  SELECT trim(eventParams.game_keyword, ' ') AS game, eventParams.device_id AS device_id,
+         CAST(sum(eventParams.scoreAdjustment) AS BIGINT) AS score
+  FROM once
+  WHERE eventName = 'scoreAdjustment' AND eventParams.device_id IS NOT NULL AND eventParams.game_keyword IS NOT NULL
+    AND eventParams.scoreAdjustment IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT *, rank() OVER (PARTITION BY game ORDER BY score DESC) AS rank FROM scores
+"""
+
+INSTALL_COHORTS_SQL = EVENT_PARAMS_SQL.replace(
+    "SELECT eventName, eventTime,", "SELECT partition, sequenceNumber, enqueuedTime, eventName, eventTime,"
+) + """
+, once AS (
+  SELECT DISTINCT ON (partition, sequenceNumber) eventName, CAST(eventTime AS DATE) AS day, eventParams.device_id AS device_id,
+         CAST(eventParams.amount AS DECIMAL(18, 2)) AS amount
+  FROM params
+  WHERE eventParams.device_id IS NOT NULL AND eventTime <= CAST(enqueuedTime AT TIME ZONE 'UTC' AS TIMESTAMP) + INTERVAL 1 DAY
+), installs AS (
+  SELECT device_id, min(CASE WHEN eventName = 'installEvent' THEN day END) AS install_date,
+         bool_or(eventName = 'purchaseEvent') AS paid
+  FROM once GROUP BY device_id
+), bought AS (SELECT device_id, day, amount FROM once WHERE eventName = 'purchaseEvent'),
+revenue AS (
+  SELECT install_date, sum(CASE WHEN day = install_date THEN amount END) AS first_day,
+         sum(CASE WHEN day BETWEEN install_date AND install_date + 6 THEN amount END) AS first_week, sum(amount) AS total
+  FROM installs LEFT JOIN bought USING (device_id) GROUP BY install_date
+), sizes AS (
+  SELECT install_date, CAST(count(*) AS BIGINT) AS devices, CAST(count(*) FILTER (WHERE paid) AS BIGINT) AS payers
+  FROM installs GROUP BY install_date
+)
+SELECT s.install_date, devices, payers,
+       CASE WHEN s.install_date IS NOT NULL THEN CAST(coalesce(first_day, 0) AS DOUBLE) END AS first_day_revenue,
+       CASE WHEN s.install_date IS NOT NULL THEN CAST(coalesce(first_week, 0) AS DOUBLE) END AS first_week_revenue,
+       CAST(coalesce(total, 0) AS DOUBLE) AS total_revenue
+FROM sizes s JOIN revenue r ON s.install_date IS NOT DISTINCT FROM r.install_date
+"""

@@ -20,13 +20,15 @@ from quarry.operators.vision import (
     first_result,
     fit_tagger,
     format_score,
+    held_out_predictions,
     model_table,
     resolve_projects,
     tag_dictionary,
     tag_probabilities,
+    tag_report,
     train_predictions,
 )
-from quarry.session import checkpoint_root, path_exists, read_table
+from quarry.session import checkpoint_root, path_exists, read_table, work_dir
 from quarry.sources.files import inventory, labelled_files
 
 log = logging.getLogger(__name__)
@@ -148,6 +150,22 @@ def tag_model_training(spark: SparkSession, root: str) -> DataFrame:
     return train_predictions(model, rows, tags)
 
 
+def tag_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the tagger per tag, on pictures that it was not trained on.
+
+    The file counts per true and predicted tag are written to the table confusion in a fresh work folder.
+    """
+    rows = decode_images(labelled(spark, root)).where("pixels is not null").persist()
+    try:
+        tags = tag_dictionary(rows)
+        predicted = held_out_predictions(rows.join(F.broadcast(tags.select("tag", "tag_id")), "tag"), tags)
+        out = f"{work_dir(spark, 'tag-evaluation')}/confusion"
+        predicted.groupBy("tag", "predicted_tag").agg(F.count(F.lit(1)).alias("files")).write.parquet(out)
+    finally:
+        rows.unpersist()
+    return tag_report(spark.read.parquet(out))
+
+
 def score_requests(requests: DataFrame, projects: DataFrame, iterations: DataFrame, images: DataFrame,
                    models: DataFrame, model_of: Column | None = None) -> DataFrame:
     """Score each request's image with its project's default model version.

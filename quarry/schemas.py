@@ -53,6 +53,16 @@ PURCHASE_FIELDS = T.StructType(
     ]
 )
 
+
+
+def _params(*names: str) -> T.StructType:
+    """An event with only the named parameters."""
+    return T.StructType([EVENT["eventName"], EVENT["eventTime"], T.StructField("eventParams", T.StructType([EVENT_PARAMS[n] for n in names]))])
+
+
+SCORE_FIELDS = _params("game_keyword", "device_id", "scoreAdjustment")
+INSTALL_FIELDS = _params("device_id", "amount")
+
 # For telling outcomes apart: whether eventParams is an object does not depend on
 # which of its fields are parsed, so one field is enough.
 OUTCOME_FIELDS = T.StructType(

@@ -53,6 +53,9 @@ def test_random_split_is_disjoint_complete_and_never_empty(spark):
     for n in (2, 3, 5):
         tiny = random_split(spark.range(n), 0.7, seed=1)
         assert {r["split"] for r in tiny.collect()} == {"train", "test"}
+    equal = random_split(spark.range(5000).select(F.lit(1).alias("x")), 0.7, seed=3)  # copies are drawn apart
+    assert abs(equal.filter("split = 'train'").count() / 5000 - 0.7) < 0.02
+    assert {r["split"] for r in random_split(spark.range(2).select(F.lit(None).alias("x")), 0.7).collect()} == {"train", "test"}
 
 
 def test_category_codes_rule(spark):
@@ -101,6 +104,20 @@ def test_planted_demand_model_beats_mean(spark):
 
 def test_random_split_does_not_depend_on_partitions(spark):
     rows = spark.range(2000).selectExpr("id % 900 as a", "cast(id % 900 as string) as b")
-    two, eight = (random_split(rows.repartition(n), 0.7, seed=5).distinct() for n in (2, 8))
+    two, eight = (random_split(rows.repartition(n), 0.7, seed=5) for n in (2, 8))
     assert sorted(map(tuple, two.collect())) == sorted(map(tuple, eight.collect()))
-    assert two.count() == 900  # copies are on one side
+    assert two.count() == 2000
+
+
+def test_backtest_trains_on_the_past_only(spark, scratch):
+    from quarry.plans.demand import demand_backtest
+
+    # Made up: demand hangs on the hour, and doubles in the last quarter, which no earlier row tells.
+    days = ["2023-08-01", "2023-11-01", "2024-02-01", "2024-05-01", "not a day"]
+    rows = [(str(i), day, str(hour), str(i % 2), "0", "0", str((10 + 5 * hour) * (2 if day == "2024-05-01" else 1)))
+            for i, (day, hour) in enumerate((d, h) for d in days for h in list(range(12)) * 3)]
+    table = spark.createDataFrame(rows, "instant string, dteday string, hr string, yr string, casual string, registered string, cnt string")
+    table.write.parquet(f"{scratch}/hourly_rentals.parquet")
+    found = demand_backtest(spark, scratch, ("2024-01-01", "2024-04-01", "2024-07-01"), depths=(3,), iterations=(2,)).orderBy("quarter_start").collect()
+    assert [(str(r["quarter_start"]), r["train_rows"], r["test_rows"]) for r in found] == [("2024-01-01", 72, 36), ("2024-04-01", 108, 36)]
+    assert found[0]["rmse"] < 0.5 * found[0]["baseline_rmse"] and found[1]["rmse"] > 30

@@ -278,6 +278,9 @@ def test_strict_decoding(spark):
     cases = {
         '{"eventName": "a", "eventTime": 60}': ("a", 60), '{"eventName": "a", "eventTime": 60} junk': (None, None),
         "{'eventName': 'a'}": (None, None), '{"eventName": "a", "eventTime": "2026"}': ("a", None),
+        '{"eventName": {"a": 1}, "eventTime": 60}': (None, 60), '{"eventName": ["a"], "eventTime": "12:30"}': (None, None),
+        '{"eventName": "a"} {"eventName": "b"}': (None, None), '{"eventName": "a"}}': (None, None), "NaN": (None, None),
+        '{"eventName": "a", "eventName": "b", "eventTime": null}': ("b", None), '{"eventName": "a"}, {"eventName": "b"}': (None, None),
         '{"eventName": 5, "eventTime": 60}': (None, 60), '{"eventName": "a", "eventTime": 1772409600000000000}': ("a", None),
         '{"eventName": "1970-01-01", "eventTime": "1970-01-01T00:01:00Z"}\n': ("1970-01-01", 60),
     }
@@ -286,3 +289,73 @@ def test_strict_decoding(spark):
     got = {r[0]: (r[1], r[2]) for r in rows.select("text", event["eventName"], F.unix_seconds(event["eventTime"])).collect()}
     assert got == cases
     assert spark.range(1).select(money(F.lit(1e17)), money(F.lit(0.99))).first()[0] is None
+    amounts = ['"NaN"', "1", "1.5", '"2"', "{}"]  # made up: only plain numbers count
+    texts = spark.createDataFrame([(f'{{"eventParams": {{"amount": {x}}}}}',) for x in amounts], "text string")
+    assert [r[0] for r in texts.select(parse_event(F.col("text"))["eventParams"]["amount"]).collect()] == [None, 1.0, 1.5, None, None]
+
+
+def test_messages_are_parsed_once(spark):
+    for job in (clean_events, parse_audit):
+        plan = job(envelopes(spark, [event("a", 1)]))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
+
+
+def minutes_of(view):
+    return {((r["s"] - BASE) // 60, r["event_count"], r["bookings"], r["closed"])
+            for r in view.select("*", F.unix_seconds("window_start").alias("s")).collect()}
+
+
+def test_kpi_view_over_runs(spark, scratch):
+    from quarry.streaming.kpi import read_kpi_view, start_kpi_view
+
+    source, sink, checkpoint = f"{scratch}/src", f"{scratch}/view", f"{scratch}/ck"
+    assert read_kpi_view(spark, sink).count() == 0
+    future = event("a", 60 * 24 * 9)  # a wrong clock
+    steps = [[event("purchaseEvent", 1, 0.99), event("a", 8), future], [event("a", 2), event("purchaseEvent", 9, 9.99), event("a", 30)], [event("a", 8), event("a", 29)]]
+    for number, bodies in enumerate(steps):
+        _write_step(spark, source, number, bodies)
+        query = run_once(start_kpi_view(message_stream(spark, f"{source}/step={number:02d}/*"), sink, checkpoint))
+    # minute 2 still counts in the second run, as minute 8 closed nothing; minute 8 is late in the third
+    want = {(0, 2, 0.99, True), (5, 2, 9.99, True), (25, 1, None, False), (30, 1, None, False)}
+    assert minutes_of(read_kpi_view(spark, sink)) == want
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2  # closed windows left the state
+    newest = max(os.listdir(sink), key=lambda x: int(x.split("=")[1]) if "=" in x else -1)
+    again = spark.read.parquet(f"{sink}/{newest}").collect()
+    spark.createDataFrame(again, spark.read.parquet(f"{sink}/{newest}").schema).write.mode("overwrite").parquet(f"{sink}/{newest}")
+    assert minutes_of(read_kpi_view(spark, sink)) == want
+
+
+def test_restated_kpi(spark):
+    from quarry.operators.events import restated_kpi
+
+    log = envelopes(spark, [event("purchaseEvent", 1, 0.99), event("a", 2), event("a", 6), event("purchaseEvent", 11, 9.99)])
+    log = log.union(log.where("sequenceNumber = 0"))  # redelivered
+    rows = [(0, 3, 1.98), (5, 1, None)]
+    published = spark.createDataFrame([(BASE + m * 60, n, b) for m, n, b in rows], "s long, event_count long, bookings double").select(
+        F.timestamp_seconds("s").alias("window_start"), F.timestamp_seconds(F.col("s") + 300).alias("window_end"), "event_count", "bookings"
+    )
+    found = restated_kpi(log, published).select((F.unix_seconds("window_start") - BASE).alias("s"), "*").orderBy("s").collect()
+    figures = [(r["event_count"], r["bookings"], r["published_count"], r["published_bookings"], r["changed"]) for r in found]
+    assert figures == [(2, 0.99, 3, 1.98, True), (1, None, 1, None, False), (1, 9.99, None, None, True)]
+
+
+def test_leaderboard_ranks(spark, monkeypatch):
+    from quarry.operators import events as module
+
+    monkeypatch.setattr(module, "SCORES_TOGETHER", 3)
+    points = [(f"d{i % 40}", ("chess ", "chess", "go")[i % 3], i * 7 % 23 - 11) for i in range(200)]
+    bodies = [json.dumps({"eventName": "scoreAdjustment", "eventTime": BASE, "eventParams": {"device_id": d, "game_keyword": g, "scoreAdjustment": p}}).encode() for d, g, p in points]
+    totals = {}
+    for device, game, score in points:
+        totals[game.strip(), device] = totals.get((game.strip(), device), 0) + score
+    log = envelopes(spark, bodies)
+    found = {(r["game"], r["device_id"]): (r["score"], r["rank"]) for r in module.leaderboard(log.union(log)).collect()}
+    assert found == {(g, d): (s, 1 + sum(other > s for (game, _), other in totals.items() if game == g)) for (g, d), s in totals.items()}
+
+
+def test_a_session_goes_on_in_the_next_slice(spark):
+    from quarry.operators.events import device_sessions
+
+    minutes = [340, 359, 360, 380, 411, 730]
+    found = device_sessions(clean_events(envelopes(spark, [event("x", m) for m in minutes])))
+    assert sorted(r["events"] for r in found.collect()) == [1, 1, 4]

@@ -158,3 +158,27 @@ def test_face_model_failures_are_reported(spark):
     rows = {r["path"]: r for r in detect_faces(images, load).collect()}
     assert rows["a"]["embedding"] == [1.0] and rows["a"]["error"] is None
     assert rows["b"]["face_idx"] is None and rows["b"]["error"].startswith("ZeroDivisionError") and "c" not in rows
+
+
+def test_no_tagger_predicts_a_picture_it_saw(spark, monkeypatch):
+    from quarry.operators import vision
+
+    pictures = [(f"p{i}", "ab"[i % 2], i % 2 + 1, [float(i % 6), 1.0 - i % 2]) for i in range(24)]  # every picture four times
+    rows = spark.createDataFrame(pictures, "path string, tag string, tag_id int, pixels array<double>")
+    tags = vision.tag_dictionary(rows)
+    trained = []
+    fit = vision.fit_tagger
+    monkeypatch.setattr(vision, "fit_tagger", lambda own: trained.append({tuple(r["pixels"]) for r in own.collect()}) or fit(own))
+    found = vision.held_out_predictions(rows, tags)
+    assert found.count() == 24 and len(trained) == 3
+    assert all(sum(tuple(p) not in seen for seen in trained) == 1 for *_, p in pictures)
+    same = vision.held_out_predictions(rows.where("path = 'p1'"), tags).collect()
+    assert [r["predicted_tag"] for r in same] == ["a"]
+
+
+def test_tag_report(spark):
+    from quarry.operators.vision import tag_report
+
+    confusion = spark.createDataFrame([("a", "a", 3), ("a", "b", 1), ("c", "b", 2)], "tag string, predicted_tag string, files long")
+    found = {r["tag"]: tuple(r)[1:] for r in tag_report(confusion).collect()}
+    assert found == {"a": (4, 3, 3, 1.0, 0.75), "b": (0, 3, 0, 0.0, None), "c": (2, 0, 0, None, 0.0)}
