@@ -32,11 +32,12 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet in the shared checkpoint folder and read back.
 
     Later steps start from these files, so a lost executor never repeats the work
-    before them, and columns that a later step doesn't use are never read.
+    before them, and columns that a later step doesn't use are never read. Zstandard takes less
+    room than the default codec, whose buffers outside the heap grow to the largest page of texts and stay.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
