@@ -27,6 +27,7 @@ from quarry.operators.events import (
     republish,
     with_event_time,
 )
+from quarry.operators.fields import schema_drift
 from quarry.schemas import CLEAN_EVENT, PURCHASE_FIELDS
 from quarry.session import read_table, table_path, work_dir
 from quarry.sources.messages import message_stream, publish_events
@@ -134,6 +135,11 @@ def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
     return late_events(read_table(spark, root, MESSAGES))
 
 
+def event_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that game clients send, by JSON type, and whether the event schema reads it."""
+    return schema_drift(read_table(spark, root, MESSAGES))
+
+
 def event_republish(spark: SparkSession, root: str) -> DataFrame:
     """Re-encode the ingested events as wire messages and write them to a message folder."""
     events = clean_events(read_table(spark, root, MESSAGES))
