@@ -1,17 +1,22 @@
 """The demand model: features, category indexing, tuned boosted trees and scoring.
 
-All stages are stock ``pyspark.ml``; tree growth runs distributed (one
-aggregation per tree level) and the cross-validation grid fits in parallel.
+All stages are ``pyspark.ml``; tree growth runs distributed (one aggregation
+per tree level) and the fits of the cross-validation grid run side by side.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.demand import LABEL
@@ -22,6 +27,9 @@ ITERATIONS = (10, 100)
 FOLDS = 3
 SEED = 42
 
+# Every tree level is a job over all partitions, so partitions with few rows cost more than their rows.
+ROWS_PER_PARTITION = 50_000
+
 
 def assemble_features(columns: list[str], output: str = "rawFeatures", handle_invalid: str = "error"):
     """Pack numeric columns, in order, into one vector."""
@@ -44,8 +52,45 @@ def gbt(label: str = LABEL, seed: int = SEED, **params) -> GBTRegressor:
     return GBTRegressor(**options)
 
 
+def evenly_spread(rows: DataFrame) -> DataFrame:
+    """The rows in equal partitions whose number follows from the number of rows, however they were stored."""
+    return rows.repartition(max(1, math.ceil(rows.count() / ROWS_PER_PARTITION)))
+
+
+def side_by_side(work: Callable, arguments: list[tuple], parallelism: int = 6) -> list:
+    """``work`` for each tuple of arguments, some at a time, as the small jobs of one fit leave most cores idle."""
+    with ThreadPool(max(1, min(parallelism, len(arguments)))) as pool:
+        return pool.starmap(inheritable_thread_target(SparkSession.active())(work), arguments, chunksize=1)
+
+
+class BoostingValidator(CrossValidator):
+    """``CrossValidator`` by RMSE for boosted trees that fits each depth only once per fold.
+
+    Without subsampling a shorter fit is the beginning of a longer one, so a depth's longest fit
+    gives the error after every number of rounds. The fits of all folds run side by side.
+    """
+
+    def _fit(self, dataset: DataFrame) -> CrossValidatorModel:
+        estimator, grid = self.getEstimator(), self.getEstimatorParamMaps()
+        settings = [(params[estimator.maxDepth], params[estimator.maxIter]) for params in grid]
+        longest = {depth: rounds for depth, rounds in sorted(settings)}
+        folds = self._kFold(dataset)
+
+        def squared_errors(fold: int, depth: int) -> list[float]:
+            train, validation = folds[fold]
+            model = estimator.fit(train, {estimator.maxDepth: depth, estimator.maxIter: longest[depth]})
+            return model.evaluateEachIteration(validation, "squared")
+
+        fits = [(fold, depth) for depth in sorted(longest, reverse=True) for fold in range(len(folds))]
+        errors = dict(zip(fits, side_by_side(squared_errors, fits, self.getParallelism())))
+        by_fold = [[math.sqrt(errors[fold, depth][rounds - 1]) for depth, rounds in settings] for fold in range(len(folds))]
+        means, deviations = self._gen_avg_and_std_metrics(by_fold)
+        best = estimator.fit(dataset, grid[means.index(min(means))])
+        return self._copyValues(CrossValidatorModel(best, means, None, deviations))
+
+
 def cross_validate(estimator: GBTRegressor, label: str = LABEL, depths=DEPTHS, iterations=ITERATIONS,
-                   folds: int = FOLDS, parallelism: int = 4, seed: int = SEED) -> CrossValidator:
+                   folds: int = FOLDS, parallelism: int = 6, seed: int = SEED) -> CrossValidator:
     """Search depth x rounds by mean RMSE over ``folds`` folds, then refit the best on all rows."""
     grid = (
         ParamGridBuilder()
@@ -54,7 +99,7 @@ def cross_validate(estimator: GBTRegressor, label: str = LABEL, depths=DEPTHS, i
         .build()
     )
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
-    return CrossValidator(
+    return BoostingValidator(
         estimator=estimator,
         estimatorParamMaps=grid,
         evaluator=evaluator,
@@ -77,7 +122,7 @@ def demand_pipeline(features: list[str], label: str = LABEL, max_categories: int
 
 def fit_demand_model(train: DataFrame, features: list[str], label: str = LABEL, **grid) -> PipelineModel:
     """Fit the pipeline; the training rows are cached for the many passes of the grid."""
-    train = train.select(*features, label).persist()
+    train = evenly_spread(train.select(*features, label)).persist()
     try:
         return demand_pipeline(features, label, **grid).fit(train)
     finally:
@@ -125,10 +170,11 @@ def settings_before(rows: DataFrame, features: list[str], start: str, depths=DEP
     past, recent = rows.where(F.col("date") < since), rows.where((F.col("date") >= since) & (F.col("date") < F.lit(start).cast("date")))
     if past.isEmpty() or recent.isEmpty():
         return max(depths), max(iterations)
-    errors = {}
-    for depth in depths:
+
+    def squared_errors(depth: int) -> list[float]:
         model = fit_settings(past, features, depth, max(iterations), label)
         ready = PipelineModel(model.stages[:-1]).transform(recent)
-        after = model.stages[-1].evaluateEachIteration(ready, "squared")
-        errors |= {(depth, rounds): after[rounds - 1] for rounds in iterations}
-    return min(errors, key=errors.get)
+        return model.stages[-1].evaluateEachIteration(ready, "squared")
+
+    found = dict(zip(depths, side_by_side(squared_errors, [(depth,) for depth in depths])))
+    return min(((depth, rounds) for depth in depths for rounds in iterations), key=lambda s: found[s[0]][s[1] - 1])

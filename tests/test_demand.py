@@ -19,7 +19,7 @@ from quarry.operators.demand import (
     random_split,
     rmse,
 )
-from quarry.operators.demand_model import fit_demand_model, grid_results, score
+from quarry.operators.demand_model import evenly_spread, fit_demand_model, grid_results, score
 
 
 def test_number_reads_plain_decimals_only(spark):
@@ -121,3 +121,23 @@ def test_backtest_trains_on_the_past_only(spark, scratch):
     found = demand_backtest(spark, scratch, ("2024-01-01", "2024-04-01", "2024-07-01"), depths=(3,), iterations=(2,)).orderBy("quarter_start").collect()
     assert [(str(r["quarter_start"]), r["train_rows"], r["test_rows"]) for r in found] == [("2024-01-01", 72, 36), ("2024-04-01", 108, 36)]
     assert found[0]["rmse"] < 0.5 * found[0]["baseline_rmse"] and found[1]["rmse"] > 30
+
+
+def test_training_rows_lie_in_few_partitions(spark):
+    rows = evenly_spread(spark.range(1000).repartition(40))
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 1000
+
+
+def test_each_depth_is_fitted_once_per_fold_with_the_errors_of_separate_fits(spark, monkeypatch):
+    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.tuning import CrossValidator
+
+    rows = spark.range(300).selectExpr("double(id % 12) as hr", "double(id % 7) as level", "double((id % 12) * 5 + id % 7) as cnt")
+    fits, fit = [], GBTRegressor._fit
+    monkeypatch.setattr(GBTRegressor, "_fit", lambda self, data: fits.append(self.getMaxIter()) or fit(self, data))
+    grid = dict(depths=(2,), iterations=(1, 3), folds=2)
+    found = grid_results(fit_demand_model(rows, ["hr", "level"], **grid))
+    assert fits == [3, 3, 3]
+    monkeypatch.setattr("quarry.operators.demand_model.BoostingValidator", CrossValidator)
+    separate = grid_results(fit_demand_model(rows, ["hr", "level"], **grid))
+    assert all(math.isclose(a[2], b[2], rel_tol=1e-9) and a[:2] == b[:2] for a, b in zip(found, separate, strict=True))
