@@ -231,6 +231,8 @@ def test_compaction_keeps_rows_and_survives_restart(spark, scratch):
     again = compact_events(spark, sink, "compact_test.events", f"{scratch}/compacted")
     assert again.count() == before.count() + 1
     assert canon(again) == canon(read_sink(spark, sink))
+    files = set(again.inputFiles())
+    assert set(compact_events(spark, sink, "compact_test.events", f"{scratch}/compacted").inputFiles()) == files  # nothing is new
 
 
 def test_live_view_in_memory_and_stream_publish(spark, scratch):
@@ -359,3 +361,14 @@ def test_a_session_goes_on_in_the_next_slice(spark):
     minutes = [340, 359, 360, 380, 411, 730]
     found = device_sessions(clean_events(envelopes(spark, [event("x", m) for m in minutes])))
     assert sorted(r["events"] for r in found.collect()) == [1, 1, 4]
+
+
+def test_many_new_dates_take_one_catalog_statement(spark, scratch, monkeypatch):
+    from quarry.streaming.compaction import compact_events
+
+    clean_events(envelopes(spark, [event("x", day * 1440) for day in range(12)])).write.partitionBy("eventDate").parquet(f"{scratch}/sink")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS many_dates LOCATION '{scratch}/db'")
+    said, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *more, **named: said.append(text) or sql(self, text, *more, **named))
+    assert compact_events(spark, f"{scratch}/sink", "many_dates.events", f"{scratch}/compacted").count() == 12
+    assert sum(text.startswith("ALTER") for text in said) == 1
