@@ -353,9 +353,9 @@ def install_cohorts(messages: DataFrame, max_ahead_seconds: int = 86400) -> Data
         F.max(F.col("eventName") == "installEvent").alias("installed"), F.max(bought).alias("paid"),
         F.coalesce(F.sum(F.when(bought, money(F.col("eventParams.amount")))), F.lit(0)).alias("revenue"),
     )
-    installs = days.groupBy("device_id").agg(F.min(F.when(F.col("installed"), F.col("date"))).alias("install_date"))
+    installed = F.min(F.when(F.col("installed"), F.col("date"))).over(Window.partitionBy("device_id"))
     age = F.datediff("date", "install_date")
-    devices = days.join(installs, "device_id").groupBy("device_id", "install_date").agg(
+    devices = days.withColumn("install_date", installed).groupBy("device_id", "install_date").agg(
         F.max("paid").alias("paid"), F.sum("revenue").alias("total"), F.sum(F.when(age == 0, F.col("revenue")).when(age.isNotNull(), 0)).alias("first_day"),
         F.sum(F.when(age.between(0, 6), F.col("revenue")).when(age.isNotNull(), 0)).alias("first_week"),
     )

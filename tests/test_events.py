@@ -372,3 +372,14 @@ def test_many_new_dates_take_one_catalog_statement(spark, scratch, monkeypatch):
     monkeypatch.setattr(type(spark), "sql", lambda self, text, *more, **named: said.append(text) or sql(self, text, *more, **named))
     assert compact_events(spark, f"{scratch}/sink", "many_dates.events", f"{scratch}/compacted").count() == 12
     assert sum(text.startswith("ALTER") for text in said) == 1
+
+
+def test_install_cohorts_join_nothing(spark):
+    from quarry.operators.events import install_cohorts
+
+    sent = [event("purchaseEvent", 0, 1.0), event("installEvent", 1500), event("purchaseEvent", 1501, 2.5), event("purchaseEvent", 3000, 4.0),
+            event("purchaseEvent", 5, 8.0).replace(b"d1", b"d2")]
+    cohorts = install_cohorts(envelopes(spark, sent, [dt.datetime(2024, 1, 4)] * len(sent)))
+    assert "Join" not in cohorts._jdf.queryExecution().executedPlan().toString()  # a join could gather every device on one machine
+    found = {str(r[0]): tuple(r)[1:] for r in cohorts.collect()}
+    assert found == {"2024-01-02": (1, 1, 2.5, 6.5, 7.5), "None": (1, 1, None, None, 8.0)}
