@@ -12,7 +12,7 @@ import re
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -47,16 +47,25 @@ def decode_greymap(content: bytes | None) -> tuple[np.ndarray | None, str | None
     return np.frombuffer(raster, dtype=np.uint8).astype(np.float32) / np.float32(MAXVAL), None
 
 
-def _greymap_batch(content: pd.Series) -> pd.DataFrame:
-    decoded = [decode_greymap(c) for c in content]
-    return pd.DataFrame({"pixels": [d[0] for d in decoded], "error": [d[1] for d in decoded]})
+def _greymap_batch(content: pa.Array) -> pa.Array:
+    """Pixels and reasons of a batch; all pixels share one buffer, so a batch costs little more than they do."""
+    raster = np.empty((len(content), PIXELS), np.float32)
+    offsets, errors = np.zeros(len(content) + 1, np.int32), []
+    for i, value in enumerate(content):
+        pixels, error = decode_greymap(value.as_py())
+        start = offsets[i]
+        if pixels is not None:
+            raster[start // PIXELS] = pixels
+        offsets[i + 1] = start + (0 if pixels is None else PIXELS)
+        errors.append(error)
+    missing = pa.array([error is not None for error in errors], pa.bool_())
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(raster.reshape(-1)[:offsets[-1]]), mask=missing)
+    return pa.StructArray.from_arrays([lists, pa.array(errors, pa.string())], names=["pixels", "error"])
 
 
 def greymap(content: Column) -> Column:
     """Decoded pixels and a reason when undecodable, as ``struct<pixels, error>``."""
-    from pyspark.sql.functions import pandas_udf
-
-    return pandas_udf(_greymap_batch, GREYMAP_SCHEMA)(content)
+    return F.arrow_udf(_greymap_batch, GREYMAP_SCHEMA)(content)
 
 
 def decode_images(files: DataFrame) -> DataFrame:

@@ -40,6 +40,19 @@ def test_decode_greymap_cases():
     assert decode_greymap(b"P5\t24 24\r255 " + bytes(576))[1] is None
 
 
+def test_decoded_pictures_of_a_batch_share_one_buffer():
+    import pyarrow as pa
+
+    from quarry.operators.vision import _greymap_batch
+
+    good = [pgm(np.full(576, level)) for level in (255, 0, 51)]
+    batch = _greymap_batch(pa.array([good[0], b"junk", None, good[1], good[2]], pa.binary()))
+    assert batch.field("error").to_pylist() == [None, "not_a_greymap", "empty", None, None]
+    assert [p and (len(p), round(p[0], 6)) for p in batch.field("pixels").to_pylist()] == [(576, 1.0), None, None, (576, 0.0), (576, 0.2)]
+    assert len(batch.field("pixels").values) == 3 * 576
+    assert len(_greymap_batch(pa.array([], pa.binary()))) == 0
+
+
 def test_tag_dictionary_code_point_order(spark):
     tags = ["b", "B", "crème tray", "a", "a", "crème tray", "Zed"]
     df = spark.createDataFrame([(t,) for t in tags], "tag string")
