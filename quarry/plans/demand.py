@@ -30,7 +30,15 @@ from quarry.operators.demand import (
     random_split,
     rmse,
 )
-from quarry.operators.demand_model import fit_demand_model, fit_settings, grid_results, score, settings_before
+from quarry.operators.demand_model import (
+    evenly_spread,
+    fit_demand_model,
+    fit_settings,
+    grid_results,
+    score,
+    settings_before,
+    side_by_side,
+)
 from quarry.session import checkpoint_root, content_key, load_saved, path_exists, read_table, work_dir
 from quarry.sources.warehouse import create_database, warehouse_overwrite
 
@@ -161,18 +169,21 @@ def demand_backtest(spark: SparkSession, root: str, quarters: tuple[str, ...] =
     dated = cast_all(raw.drop(*DROPPED)).columns
     rows = raw.select(*(number(F.col(c)).alias(c) for c in dated), day.alias("date")).where("date is not null")
     features = feature_columns(rows.drop("date"))
-    rows = complete_rows(rows, [*features, LABEL]).persist()
+    rows = evenly_spread(complete_rows(rows, [*features, LABEL])).persist()
     out = f"{work_dir(spark, 'demand-backtest')}/backtest"
     try:
         settings = settings_before(rows, features, quarters[0], **grid)
+        tests = []
         for start in quarters:
             first = F.lit(start).cast("date")
             past, quarter = rows.where(F.col("date") < first), rows.where((F.col("date") >= first) & (F.col("date") < F.add_months(first, 3)))
             size, mean = past.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
             if size and not quarter.isEmpty():
-                scored = fit_settings(past, features, *settings).transform(quarter).select("date", *features, LABEL, "prediction")
-                added = scored.withColumns({"quarter_start": first, "train_rows": F.lit(size).cast("bigint"), "baseline": F.lit(mean)})
-                added.write.mode("append").parquet(out)
+                tests.append((past, quarter, {"quarter_start": first, "train_rows": F.lit(size).cast("bigint"), "baseline": F.lit(mean)}))
+        models = side_by_side(lambda past: fit_settings(past, features, *settings), [(past,) for past, *_ in tests])
+        for model, (_, quarter, facts) in zip(models, tests):
+            scored = model.transform(quarter).select("date", *features, LABEL, "prediction")
+            scored.withColumns(facts).write.mode("append").parquet(out)
     finally:
         rows.unpersist()
     if not path_exists(spark, out):
