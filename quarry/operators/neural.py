@@ -10,6 +10,7 @@ the network once and runs the forward pass on Arrow batches in NumPy.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 
 CLASSES = 10
 SEED = 66478
+ROWS_PER_PARTITION = 4_000
 
 
 @dataclass
@@ -53,6 +55,12 @@ def classifier(layers: list[int], max_iter: int, seed: int = SEED, initial_weigh
     return MultilayerPerceptronClassifier(**options)
 
 
+def evenly_spread(rows: DataFrame) -> DataFrame:
+    """The rows in equal partitions, at least one for each core, as every training step waits for the largest."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(rows.count() / ROWS_PER_PARTITION)))
+
+
 def error_rate(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> float:
     scored = model.transform(_as_features(rows))
     return scored.select(
@@ -65,7 +73,7 @@ def fit_neural_classifier(train: DataFrame, validation: DataFrame | None = None,
                           seed: int = SEED, initial_weights=None) -> TrainingRun:
     """Train in ``rounds`` rounds; after each, record losses and validation error."""
     layers = [784, *hidden, classes]
-    rows = _as_features(train).select("features", "label_value").persist()
+    rows = evenly_spread(_as_features(train).select("features", "label_value")).persist()
     run = None
     weights = initial_weights
     try:

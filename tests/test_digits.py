@@ -141,3 +141,10 @@ def test_a_probability_of_zero_is_a_large_loss(spark):
 
     loss = spark.range(1).select(probability_loss_term(F.array(F.lit(0.0), F.lit(1.0)), F.lit(0))).first()[0]
     assert loss > 700
+
+
+def test_training_rows_are_spread_over_all_cores(spark):
+    from quarry.operators.neural import evenly_spread
+
+    sizes = evenly_spread(spark.range(1000).coalesce(1)).rdd.glom().map(len).collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= len(sizes)
