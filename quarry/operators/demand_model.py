@@ -67,30 +67,37 @@ class BoostingValidator(CrossValidator):
     """``CrossValidator`` by RMSE for boosted trees that fits each depth only once per fold.
 
     Without subsampling a shorter fit is the beginning of a longer one, so a depth's longest fit
-    gives the error after every number of rounds. The fits of all folds run side by side.
+    gives the error after every number of rounds. The fits of all folds run side by side, together
+    with one on all rows with the largest setting, which is the one wanted in the end as a rule.
     """
 
     def _fit(self, dataset: DataFrame) -> CrossValidatorModel:
         estimator, grid = self.getEstimator(), self.getEstimatorParamMaps()
         settings = [(params[estimator.maxDepth], params[estimator.maxIter]) for params in grid]
         longest = {depth: rounds for depth, rounds in sorted(settings)}
+        largest = max(longest)
         folds = self._kFold(dataset)
 
-        def squared_errors(fold: int, depth: int) -> list[float]:
+        def fitted(fold: int | None, depth: int):
+            """The errors after each round on the fold's other rows, or the model of all rows."""
+            params = {estimator.maxDepth: depth, estimator.maxIter: longest[depth]}
+            if fold is None:
+                return estimator.fit(dataset, params)
             train, validation = folds[fold]
-            model = estimator.fit(train, {estimator.maxDepth: depth, estimator.maxIter: longest[depth]})
-            return model.evaluateEachIteration(validation, "squared")
+            # Dealt anew, each fold's rows go to other executors; else all fits wait for the few that hold the table.
+            return estimator.fit(evenly_spread(train), params).evaluateEachIteration(validation, "squared")
 
-        fits = [(fold, depth) for depth in sorted(longest, reverse=True) for fold in range(len(folds))]
-        errors = dict(zip(fits, side_by_side(squared_errors, fits, self.getParallelism())))
-        by_fold = [[math.sqrt(errors[fold, depth][rounds - 1]) for depth, rounds in settings] for fold in range(len(folds))]
+        fits = [(None, largest), *((fold, depth) for depth in sorted(longest, reverse=True) for fold in range(len(folds)))]
+        found = dict(zip(fits, side_by_side(fitted, fits, self.getParallelism())))
+        by_fold = [[math.sqrt(found[fold, depth][rounds - 1]) for depth, rounds in settings] for fold in range(len(folds))]
         means, deviations = self._gen_avg_and_std_metrics(by_fold)
-        best = estimator.fit(dataset, grid[means.index(min(means))])
+        chosen = means.index(min(means))
+        best = found[None, largest] if settings[chosen] == (largest, longest[largest]) else estimator.fit(dataset, grid[chosen])
         return self._copyValues(CrossValidatorModel(best, means, None, deviations))
 
 
 def cross_validate(estimator: GBTRegressor, label: str = LABEL, depths=DEPTHS, iterations=ITERATIONS,
-                   folds: int = FOLDS, parallelism: int = 6, seed: int = SEED) -> CrossValidator:
+                   folds: int = FOLDS, parallelism: int = 7, seed: int = SEED) -> CrossValidator:
     """Search depth x rounds by mean RMSE over ``folds`` folds, then refit the best on all rows."""
     grid = (
         ParamGridBuilder()

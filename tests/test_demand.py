@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import threading
 
 from pyspark.sql import functions as F
 
@@ -141,3 +142,22 @@ def test_each_depth_is_fitted_once_per_fold_with_the_errors_of_separate_fits(spa
     monkeypatch.setattr("quarry.operators.demand_model.BoostingValidator", CrossValidator)
     separate = grid_results(fit_demand_model(rows, ["hr", "level"], **grid))
     assert all(math.isclose(a[2], b[2], rel_tol=1e-9) and a[:2] == b[:2] for a, b in zip(found, separate, strict=True))
+
+
+def test_the_model_of_all_rows_is_fitted_beside_those_of_the_folds(spark, monkeypatch):
+    from pyspark.ml.regression import GBTRegressor
+
+    rows = spark.range(300).selectExpr("double(id % 12) as hr", "double(id % 7) as level", "double((id % 12) * 5 + id % 7) as cnt")
+    together, fit = threading.Barrier(3, timeout=60), GBTRegressor._fit
+    monkeypatch.setattr(GBTRegressor, "_fit", lambda self, data: together.wait() >= 0 and fit(self, data))
+    model = fit_demand_model(rows, ["hr", "level"], depths=(2,), iterations=(1, 3), folds=2)
+    assert model.stages[-1].bestModel.getNumTrees == 3
+
+
+def test_a_smaller_setting_is_kept_when_it_predicts_best(spark):
+    rng = random.Random(3)
+    rows = spark.createDataFrame([(rng.random(), rng.random()) for _ in range(80)], "hr double, cnt double")  # nothing to learn
+    model = fit_demand_model(rows, ["hr"], depths=(1, 4), iterations=(1, 8), folds=2)
+    depth, rounds, _ = min(grid_results(model), key=lambda r: r[2])
+    best = model.stages[-1].bestModel
+    assert (depth, rounds) != (4, 8) and (best.getMaxDepth(), best.getNumTrees) == (depth, rounds)
