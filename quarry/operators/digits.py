@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,12 +95,12 @@ def validate_files(files: DataFrame) -> DataFrame:
     return listed.mapInPandas(_validate_batches, VALIDATION_SCHEMA)
 
 
-def _decode_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted by shard; pair each shard's two files and emit labelled images."""
     pending: dict[str, dict[str, bytes | None]] = {}
     current = None
     for batch in batches:
-        for shard, kind, content in zip(batch["shard"], batch["kind"], batch["content"]):
+        for shard, kind, content in zip(*(batch.column(name).to_pylist() for name in ("shard", "kind", "content"))):
             if shard != current:
                 pending.clear()
                 current = shard
@@ -110,24 +111,26 @@ def _decode_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 pending.pop(shard)
 
 
-def _decode_pair(shard: str, image_file: bytes, label_file: bytes) -> Iterator[pd.DataFrame]:
+def _decode_pair(shard: str, image_file: bytes, label_file: bytes) -> Iterator[pa.RecordBatch]:
     img_status, n_img, pixels = inspect_idx(image_file, "images")
     lbl_status, n_lbl, labels = inspect_idx(label_file, "labels")
     if img_status != "ok" or lbl_status != "ok":
         return
     count = min(n_img, n_lbl)
-    images = np.frombuffer(pixels, dtype=np.uint8, count=count * PIXELS).reshape(count, PIXELS)
+    images = np.frombuffer(pixels, dtype=np.uint8, count=count * PIXELS)
     label_values = np.frombuffer(labels, dtype=np.uint8, count=count).astype(np.int64)
     for start in range(0, count, BATCH_ROWS):
         stop = min(start + BATCH_ROWS, count)
-        scaled = ((images[start:stop].astype(np.float64) - 127.5) / 255.0).astype(np.float32)
-        yield pd.DataFrame(
-            {
-                "shard": shard,
-                "idx": np.arange(start, stop, dtype=np.int64),
-                "pixels": list(scaled),
-                "label": label_values[start:stop],
-            }
+        scaled = ((images[start * PIXELS:stop * PIXELS].astype(np.float64) - 127.5) / 255.0).astype(np.float32)
+        offsets = np.arange(stop - start + 1, dtype=np.int32) * PIXELS
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([shard] * (stop - start), pa.string()),
+                pa.array(np.arange(start, stop, dtype=np.int64)),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(scaled)),
+                pa.array(label_values[start:stop]),
+            ],
+            names=["shard", "idx", "pixels", "label"],
         )
 
 
@@ -135,12 +138,14 @@ def decode_images(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Labelled images with pixels scaled to [-0.5, 0.5]; invalid files give no rows.
 
     The listing is hash-partitioned by shard so a shard's two files meet in one
-    task; only compressed bytes cross the shuffle.
+    task; only compressed bytes cross the shuffle. The number of partitions is
+    always given, as Spark would otherwise merge the small compressed files into
+    one task, which then unzips them all.
     """
     ship_package(files.sparkSession)
     listed = idx_files(files).select("shard", "kind", "content")
-    by_shard = listed.repartition(partitions, "shard") if partitions else listed.repartition("shard")
-    return by_shard.sortWithinPartitions("shard", "kind").mapInPandas(_decode_shards, IMAGE_SCHEMA)
+    by_shard = listed.repartition(partitions or 4 * files.sparkSession.sparkContext.defaultParallelism, "shard")
+    return by_shard.sortWithinPartitions("shard", "kind").mapInArrow(_decode_shards, IMAGE_SCHEMA)
 
 
 def split_of(shard: Column) -> Column:

@@ -74,6 +74,7 @@ def fit_neural_classifier(train: DataFrame, validation: DataFrame | None = None,
     """Train in ``rounds`` rounds; after each, record losses and validation error."""
     layers = [784, *hidden, classes]
     rows = evenly_spread(_as_features(train).select("features", "label_value")).persist()
+    checked = None if validation is None else validation.select("pixels", "label").persist()
     run = None
     weights = initial_weights
     try:
@@ -84,12 +85,14 @@ def fit_neural_classifier(train: DataFrame, validation: DataFrame | None = None,
                 run = TrainingRun(model)
             run.model = model
             run.losses.extend(model.summary().objectiveHistory)
-            if validation is not None:
-                err = error_rate(model, validation)
+            if checked is not None:
+                err = error_rate(model, checked)
                 run.validation_errors.append(err)
                 log.info("round %d: loss %.6f, validation error %.2f%%", step, run.losses[-1], err)
     finally:
         rows.unpersist()
+        if checked is not None:
+            checked.unpersist()
     return run
 
 

@@ -64,6 +64,13 @@ def _images(spark: SparkSession, root: str) -> DataFrame:
     return decode_images(read_table(spark, root, FILES))
 
 
+def stored_images(spark: SparkSession, root: str) -> DataFrame:
+    """The images as a table in a fresh work folder, for jobs that pass over them many times."""
+    out = f"{work_dir(spark, 'digit_images')}/images"
+    _images(spark, root).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def digit_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """First 5,000 training images in shard order validate; the rest train."""
     train = _images(spark, root).filter(split_of(F.col("shard")) == "train")
@@ -93,10 +100,13 @@ def _model_dir(spark: SparkSession, root: str) -> str:
 
 
 def trained_classifier(
-    spark: SparkSession, root: str, retrain: bool = False
+    spark: SparkSession, root: str, images: DataFrame, retrain: bool = False
 ) -> tuple[MultilayerPerceptronClassificationModel, DataFrame, dict]:
-    """The digit network for this input, with its rows and history; saved ones are used unless ``retrain`` is set."""
-    rows = training_roles(_images(spark, root))
+    """The digit network for these files and their images, with its rows and history.
+
+    Saved ones are used unless ``retrain`` is set.
+    """
+    rows = training_roles(images)
     path = _model_dir(spark, root)
     model = None if retrain else load_saved(spark, MultilayerPerceptronClassificationModel.load, f"{path}/model")
     history = load_saved(spark, lambda p: spark.read.json(p).first().asDict(), f"{path}/history")
@@ -113,7 +123,7 @@ def trained_classifier(
 
 def digit_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     """Train the network and report images, error rate and cross-entropy per split."""
-    model, rows, history = trained_classifier(spark, root, retrain=True)
+    model, rows, history = trained_classifier(spark, root, stored_images(spark, root), retrain=True)
     log.info("loss per iteration: %s", history["losses"])
     scored = probabilities(model, rows)
     return split_metrics(scored, probability_loss_term(F.col("probabilities"), F.col("label")))
@@ -131,8 +141,9 @@ def _forward_factory(model: MultilayerPerceptronClassificationModel):
 
 def digit_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Class probabilities and predicted digit for every test image, scored in batches."""
-    model, _, _ = trained_classifier(spark, root)
-    test = _images(spark, root).filter(split_of(F.col("shard")) == "test")
+    images = stored_images(spark, root)
+    model, _, _ = trained_classifier(spark, root, images)
+    test = images.filter(split_of(F.col("shard")) == "test")
     scored = batch_predict(test, _forward_factory(model), batch_size=64)
     return scored.select(
         "shard", "idx", "probabilities",
@@ -144,7 +155,8 @@ def digit_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def digit_model_resume(spark: SparkSession, root: str) -> DataFrame:
     """Save, reload and resume the network; compare predictions before and after each step."""
-    model, rows, history = trained_classifier(spark, root)
+    images = stored_images(spark, root)
+    model, rows, history = trained_classifier(spark, root, images)
     saved = f"{work_dir(spark, 'digit_resume')}/model"
     model.write().overwrite().save(saved)
     reloaded = MultilayerPerceptronClassificationModel.load(saved)
@@ -153,7 +165,7 @@ def digit_model_resume(spark: SparkSession, root: str) -> DataFrame:
         initial_weights=reloaded.weights,
     )
     log.info("last saved loss %s, first resumed loss %s", history["losses"][-1], resumed.losses[0])
-    test = _images(spark, root).filter(split_of(F.col("shard")) == "test").select("shard", "idx", "pixels", "label")
+    test = images.filter(split_of(F.col("shard")) == "test").select("shard", "idx", "pixels", "label")
 
     def predicted(m, name):
         return probabilities(m, test).select("shard", "idx", F.col("prediction").cast("int").alias(name))

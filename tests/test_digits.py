@@ -65,6 +65,14 @@ def test_validation_and_decoding(spark):
     assert np.allclose(first, ((pix[0] - 127.5) / 255).astype(np.float32))
 
 
+def test_small_shards_are_not_unzipped_in_one_task(spark):
+    pix = np.zeros((3, 784))
+    files = {f"file:/d/train/{i}-{kind}-ubyte.gz": content for i in range(12)
+             for kind, content in (("images-idx3", idx_images(pix)), ("labels-idx1", idx_labels([1, 2, 3])))}
+    images = decode_images(listing(spark, files)).select("shard", F.spark_partition_id().alias("task")).collect()
+    assert len(images) == 36 and len({r["task"] for r in images}) > 3
+
+
 def test_pixel_and_score_functions(spark):
     df = spark.createDataFrame([([0, 127, 255], [1.0, 3.0, 3.0], [1000.0, 1000.0])], "p array<int>, s array<double>, l array<double>")
     row = df.select(
