@@ -39,7 +39,7 @@ from quarry.operators.demand_model import (
     settings_before,
     side_by_side,
 )
-from quarry.session import checkpoint_root, content_key, load_saved, path_exists, read_table, work_dir
+from quarry.session import checkpoint_root, content_key, load_saved, path_exists, read_table, stored, work_dir
 from quarry.sources.warehouse import create_database, warehouse_overwrite
 
 # Bumped whenever the fitted model changes, so saved models of older code are not reused.
@@ -89,8 +89,12 @@ def demand_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    valid, features = _valid(spark, root)
-    return random_split(valid, 0.7, SPLIT_SEED), features
+    """Complete rows with their side, and the features. Texts are read and sides drawn once, however often the rows are used."""
+    work = work_dir(spark, "demand_rows")
+    prepared = stored(prepared_rows(spark, root), f"{work}/prepared")
+    features = feature_columns(prepared)
+    valid = complete_rows(prepared, features + [LABEL])
+    return stored(random_split(valid, 0.7, SPLIT_SEED), f"{work}/split"), features
 
 
 def trained_model(spark: SparkSession, root: str, retrain: bool = False) -> tuple[PipelineModel, DataFrame, list[str]]:

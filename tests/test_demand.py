@@ -124,6 +124,17 @@ def test_backtest_trains_on_the_past_only(spark, scratch):
     assert found[0]["rmse"] < 0.5 * found[0]["baseline_rmse"] and found[1]["rmse"] > 30
 
 
+def test_training_and_reports_share_rows_that_were_read_once(spark, scratch):
+    from quarry.plans.demand import _split
+
+    rows = [(str(i), str(i % 24), str(i % 9) if i else "none") for i in range(50)]
+    spark.createDataFrame(rows, "instant string, hr string, cnt string").write.parquet(f"{scratch}/hourly_rentals.parquet")
+    split, features = _split(spark, scratch)
+    assert features == ["hr"] and split.count() == 49
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "xxhash64" not in plan
+
+
 def test_training_rows_lie_in_few_partitions(spark):
     rows = evenly_spread(spark.range(1000).repartition(40))
     assert rows.rdd.getNumPartitions() == 1 and rows.count() == 1000
