@@ -17,7 +17,7 @@ from quarry.functions.events import (
     encode_event,
     event_date,
     money,
-    sent_events,
+    sent_event,
     typed_fields,
     window_end,
 )
@@ -34,7 +34,7 @@ def decode_events(messages: DataFrame, schema: T.StructType = EVENT, keep: tuple
     ``keep`` names envelope columns to carry along beside the event fields. The parsed text is
     generated, not projected, so that later filters on a field don't parse it again.
     """
-    sent = messages.select(*keep, F.explode(F.array(sent_events(body_text(F.col("body")), schema))).alias("sent"))
+    sent = messages.select(*keep, F.explode(sent_event(body_text(F.col("body")), schema)).alias("sent"))
     return sent.select(*keep, *typed_fields(F.col("sent"), schema))
 
 

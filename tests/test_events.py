@@ -302,6 +302,11 @@ def test_messages_are_parsed_once(spark):
         assert plan.count("from_json") == 1
 
 
+def test_an_event_is_taken_out_of_the_parsed_text_once_for_all_fields(spark):
+    plan = clean_events(envelopes(spark, [event("a", 1)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("size(") == 1
+
+
 def minutes_of(view):
     return {((r["s"] - BASE) // 60, r["event_count"], r["bookings"], r["closed"])
             for r in view.select("*", F.unix_seconds("window_start").alias("s")).collect()}
