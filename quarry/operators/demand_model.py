@@ -28,7 +28,7 @@ FOLDS = 3
 SEED = 42
 
 # Every tree level is a job over all partitions, so partitions with few rows cost more than their rows.
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 100_000
 
 
 def assemble_features(columns: list[str], output: str = "rawFeatures", handle_invalid: str = "error"):

@@ -138,6 +138,7 @@ def test_training_and_reports_share_rows_that_were_read_once(spark, scratch):
 def test_training_rows_lie_in_few_partitions(spark):
     rows = evenly_spread(spark.range(1000).repartition(40))
     assert rows.rdd.getNumPartitions() == 1 and rows.count() == 1000
+    assert [evenly_spread(spark.range(n)).rdd.getNumPartitions() for n in (90_000, 250_000)] == [1, 3]
 
 
 def test_each_depth_is_fitted_once_per_fold_with_the_errors_of_separate_fits(spark, monkeypatch):
