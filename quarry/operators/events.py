@@ -148,14 +148,15 @@ def kpi_changes(messages: DataFrame, size: str = WINDOW, delay: str = DELAY, max
 
 
 def kpi_view(changes: DataFrame, version: str, delay: str = DELAY) -> DataFrame:
-    """The newest ``version`` of every changed window; ``closed`` ones get no more events."""
+    """The newest ``version`` of every changed window; ``closed`` ones get no more events.
+
+    The latest event is looked up only for readers that use ``closed``.
+    """
     newest = changes.groupBy("window_start", "window_end").agg(
         F.max_by(F.struct("event_count", "bookings"), version).alias("kpi"), F.max("latest_event").alias("latest_event")
     )
-    latest = newest.agg(F.max("latest_event").alias("latest")).select((F.col("latest") - F.expr(f"INTERVAL {delay}")).alias("final_until"))
-    return newest.join(F.broadcast(latest)).select(  # one row
-        "window_start", "window_end", "kpi.*", (F.col("window_end") <= F.col("final_until")).alias("closed")
-    )
+    final_until = newest.agg(F.max("latest_event").alias("latest")).select(F.col("latest") - F.expr(f"INTERVAL {delay}"))
+    return newest.select("window_start", "window_end", "kpi.*", (F.col("window_end") <= final_until.scalar()).alias("closed"))
 
 
 def unique_messages(messages: DataFrame, *columns: str) -> DataFrame:

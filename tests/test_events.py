@@ -332,6 +332,33 @@ def test_kpi_view_over_runs(spark, scratch):
     assert minutes_of(read_kpi_view(spark, sink)) == want
 
 
+def kpi_change_rows(spark, rows):
+    from quarry.streaming.kpi import CHANGES
+
+    at = lambda minute: None if minute is None else dt.datetime.fromtimestamp(BASE + minute * 60)
+    return spark.createDataFrame([(at(w), at(None if w is None else w + 5), n, b, at(latest), batch) for w, n, b, latest, batch in rows], CHANGES)
+
+
+def test_kpi_view_of_odd_changes(spark):
+    from quarry.operators.events import kpi_view
+
+    changes = kpi_change_rows(spark, [(0, 1, 0.99, 1, 0), (0, 2, None, 2, 1), (0, 2, None, 2, 1), (10, 1, 5.0, 14, 1), (None, 3, None, None, 1)])
+    found = {(r["event_count"], r["bookings"], r["closed"]) for r in kpi_view(changes, "batch").collect()}
+    assert found == {(2, None, False), (1, 5.0, False), (3, None, None)}
+    later = changes.union(kpi_change_rows(spark, [(15, 1, None, 15, 2)]))
+    assert {r["event_count"]: r["closed"] for r in kpi_view(later, "batch").where("window_start is null or bookings is null").collect()} == {2: True, 1: False, 3: None}
+    timeless = kpi_change_rows(spark, [(0, 1, None, None, 0)])
+    assert [r["closed"] for r in kpi_view(timeless, "batch").collect()] == [None]
+
+
+def test_restating_reads_the_published_view_once(spark):
+    from quarry.operators.events import kpi_view, restated_kpi
+
+    published = kpi_view(kpi_change_rows(spark, [(0, 1, None, 1, 0)]), "batch")
+    plan = restated_kpi(envelopes(spark, [event("a", 1)]), published)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 2  # the messages and the view
+
+
 def test_restated_kpi(spark):
     from quarry.operators.events import restated_kpi
 
