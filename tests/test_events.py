@@ -296,6 +296,19 @@ def test_strict_decoding(spark):
     assert [r[0] for r in texts.select(parse_event(F.col("text"))["eventParams"]["amount"]).collect()] == [None, 1.0, 1.5, None, None]
 
 
+def test_epoch_seconds_up_to_the_last_timestamp(spark):
+    last = 9_223_372_036_854
+    times = [0, -1, last, -last, last + 1, -last - 1, 2**63 - 1, -(2**63), 2**63]
+    texts = spark.createDataFrame([(f'{{"eventTime": {t}}}',) for t in times], "text string")
+    found = texts.select(F.unix_micros(parse_event(F.col("text"))["eventTime"])).collect()
+    assert [r[0] for r in found] == [t * 1_000_000 if abs(t) <= last else None for t in times]
+
+
+def test_event_times_are_taken_from_the_parsed_text_as_timestamps(spark):
+    plan = clean_events(envelopes(spark, [event("a", 1)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "TimestampType" in plan and "LongType" not in plan
+
+
 def test_messages_are_parsed_once(spark):
     for job in (clean_events, parse_audit):
         plan = job(envelopes(spark, [event("a", 1)]))._jdf.queryExecution().optimizedPlan().toString()
