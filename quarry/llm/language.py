document_languages (op7_language): look characters up instead of matching gaps

Symptom: identifying languages took most of its CPU time in Python, twice for most documents: once for the profiles and once for the document itself.
Evidence: a profile showed that half of the time to count a text's n-grams went into replacing the gaps between words with a regular expression.
Fix: a table of all characters, made once in each Python worker from the same expression, says which ones belong to words; NumPy then parts the words of a whole text at once. The n-grams and their counts stay the same.
Effect: at 0.6 GB of input CPU 468 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2932 -> 1575 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 287 -> 292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,7 +7,9 @@ is compared with every profile by how far each n-gram is out of its place.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,20 +34,39 @@ def added_up(grams: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarr
     return distinct, np.bincount(at, np.concatenate(times), len(distinct)).astype(np.int64)
 
 
+@cache
+def in_words() -> np.ndarray:
+    """For every character's number, whether the character belongs to a word."""
+    found = np.ones(sys.maxunicode + 1, bool)
+    for gap in GAPS.finditer("".join(map(chr, range(len(found))))):
+        found[gap.start() : gap.end()] = False
+    return found
+
+
+def spaced_words(text: str) -> np.ndarray:
+    """The characters of a text's words as numbers, with one space before, between and after the words.
+
+    Looking characters up in a table is several times faster than replacing the gaps with a pattern.
+    """
+    letters = np.frombuffer(f" {text} ".encode("utf-32-le", errors="replace"), "<u4")
+    word = in_words()[letters]
+    kept = np.append(word[:-1] | word[1:], True)  # of each gap, only the last character
+    return np.where(word, letters, np.uint32(SPACE))[kept]
+
+
 def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The runs of one to three characters in a text's words, each with a space around it, and their counts.
 
     An n-gram is a number, 21 bits for each character. There are none without a letter.
     """
-    words = GAPS.sub(" ", (text or "").lower()).strip()
-    if not any(map(str.isalpha, words)):
+    lower = (text or "").lower()
+    if not any(map(str.isalpha, lower)):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    letters = np.frombuffer(f" {words} ".encode("utf-32-le", errors="replace"), "<u4").astype(np.int64)
+    letters = spaced_words(lower)
     grams, times = [], []
     for first in range(0, len(letters), LETTERS_AT_ONCE):
-        one = letters[first : first + LETTERS_AT_ONCE]
-        two = letters[first : first + LETTERS_AT_ONCE + 1]
-        three = letters[first : first + LETTERS_AT_ONCE + 2]
+        three = letters[first : first + LETTERS_AT_ONCE + 2].astype(np.int64)
+        one, two = three[:LETTERS_AT_ONCE], three[: LETTERS_AT_ONCE + 1]
         pairs = two[:-1] << 21 | two[1:]
         runs = three[:-2] << 42 | three[1:-1] << 21 | three[2:]
         found = np.concatenate([one[one != SPACE], pairs, runs[three[1:-1] != SPACE]])

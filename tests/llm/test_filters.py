@@ -43,6 +43,16 @@ def test_learned_rules_on_held_out_labels(spark, data_root):
     assert (table["kept"] == (table["quality"] == 1)).mean() > 0.95
 
 
+def test_words_are_parted_as_the_pattern_says():
+    # Made-up texts: digits, underscores, numerals, accents that stand alone and half of a surrogate pair.
+    for text in ("", " ", "a", "--a", "a_b  c1d", "½ ² ٣ ⅷ", "e\u0301\xa0漢字\n😀𐐨", "x\ud800y", "a\x00\U0010ffff"):
+        words = language.GAPS.sub(" ", text).strip()
+        want = f" {words} " if words else " "
+        assert "".join(map(chr, language.spaced_words(text))) == want
+    for text in (None, "", "½ 1 _", "\ud800"):
+        assert not len(language.gram_counts(text)[0])
+
+
 def test_languages(spark, odd, empty, medium):
     profiles = language.language_profiles(odd)
     assert set(profiles) == {"en", "de", "fr"}
